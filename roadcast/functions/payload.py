@@ -10,7 +10,7 @@ of each member can be checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rejection reasons, in the order they are tested.
@@ -25,25 +25,36 @@ _OBJECT_TEXT = r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def decode(value: Column) -> Column:
-    """Struct of (monitor_id, speed, reason); reason is null for a valid payload."""
-    doc = F.try_parse_json(value)
-    is_object = doc.isNotNull() & value.rlike(_OBJECT_TEXT)
-    monitor_v = F.try_variant_get(doc, "$.monitor_id", "variant")
-    monitor = F.try_variant_get(doc, "$.monitor_id", "string")
-    monitor_ok = (F.schema_of_variant(monitor_v) == F.lit("STRING")) & (F.length(monitor) > 0)
-    speed_text = F.trim(F.try_variant_get(doc, "$.speed", "string"))
-    speed = F.when(speed_text.rlike(_INTEGER_TEXT), speed_text.try_cast("int"))
+def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """``df`` plus monitor_id, speed and reason (null for a valid payload).
+
+    The JSON text is parsed once into a variant and each member is extracted
+    once, in successive projections, so no branch of the reason test parses
+    the payload again. The variant is produced by a one-element ``explode``:
+    Catalyst keeps later filters on ``reason`` above that generator instead
+    of rewriting them in terms of the raw text, which would parse it again.
+    """
+    value = F.col(value_col)
+    parsed = df.withColumn("_doc", F.explode(F.array(F.try_parse_json(value))))
+    members = parsed.withColumns({
+        "_is_object": F.col("_doc").isNotNull() & value.rlike(_OBJECT_TEXT),
+        "_monitor_type": F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.monitor_id", "variant")),
+        "_monitor": F.try_variant_get(F.col("_doc"), "$.monitor_id", "string"),
+        "_speed_text": F.trim(F.try_variant_get(F.col("_doc"), "$.speed", "string")),
+    }).drop("_doc")
+    speed = F.when(F.col("_speed_text").rlike(_INTEGER_TEXT), F.col("_speed_text").try_cast("int"))
+    typed = members.withColumn("_speed", speed)
+    monitor_ok = (F.col("_monitor_type") == F.lit("STRING")) & (F.length("_monitor") > 0)
     reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
-              .when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
+              .when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit(NOT_JSON))
               .when(~F.coalesce(monitor_ok, F.lit(False)), F.lit(NO_MONITOR))
-              .when(speed_text.isNull(), F.lit(NO_SPEED))
-              .when(speed.isNull(), F.lit(BAD_SPEED)))
-    return F.struct(
-        F.when(reason.isNull(), monitor).alias("monitor_id"),
-        F.when(reason.isNull(), speed).alias("speed"),
-        reason.alias("reason"),
-    )
+              .when(F.col("_speed_text").isNull(), F.lit(NO_SPEED))
+              .when(F.col("_speed").isNull(), F.lit(BAD_SPEED)))
+    judged = typed.withColumn("reason", reason)
+    return (judged
+            .withColumn("monitor_id", F.when(F.col("reason").isNull(), F.col("_monitor")))
+            .withColumn("speed", F.when(F.col("reason").isNull(), F.col("_speed")))
+            .drop("_is_object", "_monitor_type", "_monitor", "_speed_text", "_speed"))
 
 
 def padded_speed(speed: Column) -> Column:

@@ -18,13 +18,8 @@ RECORD_KEY = ["topic_partition", "msg_offset"]
 
 def decode_records(messages: DataFrame) -> DataFrame:
     """Every row of the topic with its decoded monitor_id, speed and reason."""
-    decoded = payload.decode(F.col("value"))
-    return messages.select(
-        "topic_partition", "msg_offset", "record_ts", "value",
-        decoded["monitor_id"].alias("monitor_id"),
-        decoded["speed"].alias("speed"),
-        decoded["reason"].alias("reason"),
-    )
+    narrow = messages.select("topic_partition", "msg_offset", "record_ts", "value")
+    return payload.decode(narrow, "value")
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
