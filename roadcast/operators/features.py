@@ -148,7 +148,7 @@ def label_rows(stats: DataFrame, targets: DataFrame, start: datetime | None = No
         s = s.where(F.col("bucket_ts") >= F.lit(start))
     if end is not None:
         s = s.where(F.col("bucket_ts") <= F.lit(end))
-    return join_small(s, targets.select("target_id").distinct(), "target_id", "left_semi")
+    return join_small(s, targets, "target_id", "left_semi")
 
 
 def training_samples(stats: DataFrame, topology: DataFrame, start: datetime, end: datetime,
@@ -158,7 +158,7 @@ def training_samples(stats: DataFrame, topology: DataFrame, start: datetime, end
     The label is the speed class of the target's own mean speed at the anchor.
     Labels and features are gathered in the same single aggregation.
     """
-    labels = label_rows(stats, topology.select("target_id").distinct(), start, end)
+    labels = label_rows(stats, topology, start, end)
     assembled = assemble_features(labels, forward_contributions(stats, topology, cfg, start, end), cfg,
                                   carry=("label_speed",))
     return assembled.select(*ANCHOR_KEY,

@@ -21,6 +21,7 @@ from roadcast.operators import fitting
 from roadcast.operators import readings as rd
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
+from roadcast.operators.joins import sized
 from roadcast.sources.tables import RoadTables
 
 STORE_WEEK_AS_OF = datetime(2026, 3, 8, 23, 59)
@@ -47,14 +48,18 @@ class TrainingInputs:
                  cfg: RoadConfig = DEFAULT):
         self.spark, self.data_dir, self.window, self.cfg = spark, data_dir, window, cfg
         self.tables = RoadTables(spark, data_dir)
+        self._topology = None
 
     @property
     def topology(self) -> DataFrame:
-        return tp.valid_topology(self.tables.monitor_links, self.cfg.positions)
+        """Valid neighbour lists, computed once per job and size-checked for broadcasting."""
+        if self._topology is None:
+            self._topology = sized(tp.valid_topology(self.tables.monitor_links, self.cfg.positions))
+        return self._topology
 
     @property
     def targets(self) -> DataFrame:
-        return tp.valid_targets(self.tables.monitor_links, self.cfg.positions)
+        return self.topology.select("target_id").distinct()
 
     @property
     def stats(self) -> DataFrame:
