@@ -15,6 +15,7 @@ from roadcast.operators import requests as rq
 from roadcast.operators import stats as st
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
+from roadcast.operators.joins import sized
 from roadcast.plans import ingest
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
@@ -24,7 +25,7 @@ FORECAST_COLUMNS = ["target_id", "bucket_ts", "speed_class", "verdict", "model_u
 
 
 def _classified(tables: RoadTables, cfg: RoadConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    targets = tp.valid_targets(tables.monitor_links, cfg.positions)
+    targets = sized(tp.valid_targets(tables.monitor_links, cfg.positions))
     return rq.classify_requests(tables.forecast_requests, targets), targets
 
 
@@ -60,8 +61,8 @@ def _forecast_requests(spark: SparkSession, data_dir: str, stats: DataFrame) ->
     tables = RoadTables(spark, data_dir)
     classified, targets = _classified(tables)
     minutes = rq.request_minutes(classified, targets).select("target_id", "bucket_ts")
-    topology = tp.valid_topology(tables.monitor_links)
-    models = mo.current_models(tables.model_store)
+    topology = sized(tp.valid_topology(tables.monitor_links))
+    models = sized(mo.current_models(tables.model_store))
     return forecast(minutes, stats, topology, models)
 
 

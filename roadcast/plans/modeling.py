@@ -14,6 +14,7 @@ from roadcast.functions.speed import is_clear
 from roadcast.operators import fitting
 from roadcast.operators import models as mo
 from roadcast.operators import store as so
+from roadcast.operators.joins import sized
 from roadcast.plans.training import STORE_WEEK, TrainingInputs, trainable_counts
 from roadcast.sources import model_store
 from roadcast.sources.tables import RoadTables
@@ -43,7 +44,7 @@ def model_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TrainingInputs]:
     inputs = TrainingInputs(spark, data_dir)
     split = inputs.split()
-    models = mo.current_models(inputs.tables.model_store, inputs.cfg.min_accuracy)
+    models = sized(mo.current_models(inputs.tables.model_store, inputs.cfg.min_accuracy))
     return mo.score(split, models), inputs
 
 
