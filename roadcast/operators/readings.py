@@ -33,9 +33,11 @@ def valid_readings(messages: DataFrame) -> DataFrame:
 def parse_readings(messages: DataFrame) -> DataFrame:
     """One typed reading per distinct record with a valid payload.
 
-    Columns: topic_partition, msg_offset, monitor_id, ts, speed.
+    Columns: topic_partition, msg_offset, monitor_id, ts, speed. Copies of a
+    record are equal in every column, so a distinct over the typed columns (a
+    hash aggregate with map-side combine) removes them.
     """
-    return valid_readings(messages).dropDuplicates(RECORD_KEY)
+    return valid_readings(messages).distinct()
 
 
 def reject_records(messages: DataFrame) -> DataFrame:
@@ -43,16 +45,13 @@ def reject_records(messages: DataFrame) -> DataFrame:
     return (decode_records(messages)
             .where(F.col("reason").isNotNull())
             .select("topic_partition", "msg_offset", "record_ts", "reason", "value")
-            .dropDuplicates(RECORD_KEY))
+            .distinct())
 
 
 def deduplicate_records(messages: DataFrame) -> DataFrame:
     """One row per distinct record with the number of delivered copies."""
-    return (messages.groupBy(*RECORD_KEY)
-            .agg(F.any_value("record_ts").alias("record_ts"),
-                 F.any_value("msg_key").alias("msg_key"),
-                 F.any_value("value").alias("value"),
-                 F.count(F.lit(1)).alias("n_copies")))
+    return (messages.groupBy(*RECORD_KEY, "record_ts", "msg_key", "value")
+            .agg(F.count(F.lit(1)).alias("n_copies")))
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ ENTRY_KEY = ["hash_key", "field"]
 
 
 def distinct_entries(snapshot: DataFrame) -> DataFrame:
-    return snapshot.dropDuplicates(ENTRY_KEY)
+    """One row per (hash_key, field). Repeated entries are equal in all columns,
+    so a distinct over the three columns (a hash aggregate) removes them."""
+    return snapshot.select("hash_key", "field", "value").distinct()
 
 
 def _stats_minute(hash_key: Column, field: Column) -> Column:
@@ -48,10 +50,16 @@ def _forecast_class(value: Column) -> Column:
 
 def classify_entries(snapshot: DataFrame) -> DataFrame:
     """Distinct entries with their layout (by key and field form) and validity."""
-    e = distinct_entries(snapshot)
-    stats_ts = _stats_minute(F.col("hash_key"), F.col("field"))
+    # The minute parsed from the key is produced by a one-element generator, so
+    # filters on layout and validity stay above it instead of being rewritten
+    # in terms of the raw key and parsed again.
+    e = distinct_entries(snapshot).withColumn(
+        "_ts", F.explode(F.array(F.struct(
+            _stats_minute(F.col("hash_key"), F.col("field")).alias("stats"),
+            F.when(F.length("field") > 0, timefmt.parse_forecast_key(F.col("hash_key"))).alias("forecast")))))
+    stats_ts = F.col("_ts.stats")
     total, count = _stats_numbers(F.col("value"))
-    forecast_ts = F.when(F.length("field") > 0, timefmt.parse_forecast_key(F.col("hash_key")))
+    forecast_ts = F.col("_ts.forecast")
     is_model = (F.col("hash_key") == MODEL_KEY) & (F.length("field") > 0)
     layout = (F.when(stats_ts.isNotNull(), F.lit("stats"))
               .when(forecast_ts.isNotNull(), F.lit("forecast"))
