@@ -96,3 +96,4 @@ SELECT topic_partition AS source_partition, msg_offset AS source_offset, ts,
          || CASE WHEN speed < 0 THEN '-' ELSE '' END || lpad(CAST(abs(CAST(speed AS BIGINT)) AS VARCHAR), 3, '0')
          || '"}' AS value
 FROM readings"""
+

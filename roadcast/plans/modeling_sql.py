@@ -92,3 +92,21 @@ SELECT target_id, CAST(bucket_ts AS DATE) AS day, count(*) AS n_scored,
        (count(*) FILTER (WHERE predicted = label)) / count(*) AS accuracy,
        (count(*) FILTER (WHERE (predicted > 3) = (label > 3))) / count(*) AS verdict_accuracy
 FROM scored WHERE predicted IS NOT NULL GROUP BY 1, 2"""
+
+TRAINING_REPORT_TEXT_SQL = "WITH " + SCORED + """,
+tested AS (
+  SELECT target_id, count(*) AS n_test, count(*) FILTER (WHERE predicted = label) AS n_correct
+  FROM scored WHERE NOT is_train AND predicted IS NOT NULL GROUP BY 1),
+accuracies AS (
+  SELECT c.target_id, CASE WHEN t.n_test > 0 THEN t.n_correct / t.n_test END AS accuracy
+  FROM current_models c JOIN targets USING (target_id) LEFT JOIN tested t USING (target_id)),
+body AS (
+  SELECT target_id, CAST(row_number() OVER (PARTITION BY target_id ORDER BY bucket_ts) AS INTEGER) AS line_no,
+         '(' || CAST(CAST(label AS DOUBLE) AS VARCHAR) || ',['
+             || array_to_string(list_transform(features, lambda v: CAST(v AS VARCHAR)), ',') || '])' AS line
+  FROM samples)
+SELECT * FROM body
+UNION ALL
+SELECT a.target_id, CAST(n.n + 1 AS INTEGER) AS line_no, CAST(a.accuracy AS VARCHAR) AS line
+FROM accuracies a JOIN (SELECT target_id, count(*) AS n FROM samples GROUP BY 1) n USING (target_id)
+WHERE a.accuracy IS NOT NULL"""

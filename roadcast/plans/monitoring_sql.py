@@ -2,6 +2,7 @@
 
 from roadcast.plans.ingest_sql import DECODED_RECORDS, MINUTE_STATS
 from roadcast.plans.store_sql import CLASSIFIED_ENTRIES
+from roadcast.plans.training_sql import VALID_TOPOLOGY
 
 MONITOR_INVENTORY_SQL = "WITH " + DECODED_RECORDS + """
 SELECT monitor_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_readings,
@@ -103,3 +104,19 @@ SELECT monitor_id, CASE WHEN isodow(bucket_ts) IN (6, 7) THEN 'weekend' ELSE 'we
        sum(speed_sum) / sum(vehicle_count) AS mean_speed, count(DISTINCT CAST(bucket_ts AS DATE)) AS n_days,
        sum(vehicle_count) / count(DISTINCT CAST(bucket_ts AS DATE)) AS vehicles_per_day
 FROM store_stats GROUP BY 1, 2, 3"""
+
+LAGGED_NEIGHBOUR_CORRELATION_SQL = "WITH " + CLASSIFIED_ENTRIES + "," + VALID_TOPOLOGY + """,
+grid AS (SELECT target_id, position, monitor_id, lag_minutes FROM topology, range(0, 6) r(lag_minutes)),
+pairs AS (
+  SELECT g.target_id, g.position, g.lag_minutes, x.avg_speed AS x, y.avg_speed AS y
+  FROM grid g
+  JOIN store_stats x ON x.monitor_id = g.monitor_id
+  JOIN store_stats y ON y.monitor_id = g.target_id AND y.bucket_ts = x.bucket_ts + g.lag_minutes * INTERVAL 1 MINUTE),
+agg AS (
+  SELECT target_id, position, lag_minutes, count(*) AS n_pairs, corr(x, y) AS c,
+         stddev_pop(x) AS sx, stddev_pop(y) AS sy
+  FROM pairs GROUP BY 1, 2, 3)
+SELECT g.target_id, CAST(g.position AS INTEGER) AS position, CAST(g.lag_minutes AS INTEGER) AS lag_minutes,
+       coalesce(a.n_pairs, 0) AS n_pairs,
+       CASE WHEN a.n_pairs >= 3 AND a.sx > 0 AND a.sy > 0 THEN a.c END AS corr
+FROM grid g LEFT JOIN agg a USING (target_id, position, lag_minutes)"""

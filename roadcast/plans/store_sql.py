@@ -1,5 +1,7 @@
 """DuckDB statements of what the store jobs return, over the input tables."""
 
+from roadcast.plans.ingest_sql import MINUTE_STATS
+
 # Distinct dump entries classified by layout, with the parsed parts.
 CLASSIFIED_ENTRIES = """
 entries AS (SELECT DISTINCT hash_key, field, value FROM store_snapshot),
@@ -53,3 +55,10 @@ STATS_FOR_MONITORS_WINDOW_SQL = "WITH " + CLASSIFIED_ENTRIES + """
 SELECT * FROM store_stats
 WHERE monitor_id IN (SELECT monitor_id FROM monitor_links)
   AND bucket_ts >= TIMESTAMP '2026-03-07 00:00:00' AND bucket_ts < TIMESTAMP '2026-03-08 12:00:00'"""
+
+STATS_UPSERT_MERGE_SQL = "WITH " + CLASSIFIED_ENTRIES + "," + MINUTE_STATS + """
+SELECT monitor_id, bucket_ts, speed_sum, vehicle_count, avg_speed, day, 'topic' AS source FROM minute_stats
+UNION ALL
+SELECT s.monitor_id, s.bucket_ts, s.speed_sum, s.vehicle_count, s.avg_speed, s.day, 'store' AS source
+FROM store_stats s
+WHERE NOT EXISTS (SELECT 1 FROM minute_stats m WHERE m.monitor_id = s.monitor_id AND m.bucket_ts = s.bucket_ts)"""
