@@ -87,7 +87,9 @@ def topology_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every target's neighbour list and how many neighbours never report."""
     tables = RoadTables(spark, data_dir)
     stats_monitors = so.import_stats(tables.store_snapshot).select("monitor_id")
-    reading_monitors = rd.parse_readings(tables.speed_messages).select("monitor_id")
+    # Which monitors ever sent a valid reading does not depend on replayed
+    # copies, so the readings need no deduplication here.
+    reading_monitors = rd.valid_readings(tables.speed_messages).select("monitor_id").distinct()
     reporting = stats_monitors.unionByName(reading_monitors)
     return tp.validate_topology(tables.monitor_links, reporting)
 
