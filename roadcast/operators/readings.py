@@ -30,13 +30,27 @@ def valid_readings(messages: DataFrame) -> DataFrame:
                     F.col("record_ts").alias("ts"), "speed"))
 
 
-def parse_readings(messages: DataFrame) -> DataFrame:
+class InvalidRecords(ValueError):
+    """Raised by ``parse_readings(..., on_error="fail")`` when a record is invalid."""
+
+
+def parse_readings(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """One typed reading per distinct record with a valid payload.
 
     Columns: topic_partition, msg_offset, monitor_id, ts, speed. Copies of a
     record are equal in every column, so a distinct over the typed columns (a
     hash aggregate with map-side combine) removes them.
+
+    ``on_error="drop"`` leaves invalid records to ``reject_records``;
+    ``on_error="fail"`` raises ``InvalidRecords`` when any record is invalid,
+    as a decoder that throws on bad input would.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    if on_error == "fail":
+        bad = decode_records(messages).where(F.col("reason").isNotNull()).select("reason").limit(1).collect()
+        if bad:
+            raise InvalidRecords(f"invalid topic record: {bad[0]['reason']}")
     return valid_readings(messages).distinct()
 
 

@@ -63,3 +63,9 @@ def current_pointers(registry: DataFrame) -> DataFrame:
         F.max_by("model_uri", order).alias("model_uri"),
         F.max_by("trained_at", order).alias("trained_at"),
         F.max_by("accuracy", order).alias("accuracy"))
+
+
+def load_current_models(spark: SparkSession, models_directory: str, registry_directory: str) -> DataFrame:
+    """Weights of each target's currently registered model (target_id, model_uri, weights, ...)."""
+    current = current_pointers(read_registry(spark, registry_directory)).select("target_id", "model_uri")
+    return load_models(spark, models_directory).join(current, ["target_id", "model_uri"], "left_semi")

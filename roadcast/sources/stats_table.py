@@ -39,6 +39,23 @@ def read(spark: SparkSession, table_dir: str, with_source: bool = False) -> Data
     return spark.read.schema(schema).parquet(table_dir).select(*cols)
 
 
+def read_window(spark: SparkSession, table_dir: str, monitors: DataFrame | None = None,
+                start=None, end=None) -> DataFrame:
+    """Stats of the chosen monitors in [start, end).
+
+    The bounds also filter the ``day`` partition column, so only the days in
+    range are listed and read; the monitors are applied as a semi-join.
+    """
+    stats = read(spark, table_dir)
+    if start is not None:
+        stats = stats.where((F.col("day") >= F.to_date(F.lit(start))) & (F.col("bucket_ts") >= F.lit(start)))
+    if end is not None:
+        stats = stats.where((F.col("day") <= F.to_date(F.lit(end))) & (F.col("bucket_ts") < F.lit(end)))
+    if monitors is not None:
+        stats = stats.join(monitors.select("monitor_id").distinct(), "monitor_id", "left_semi")
+    return stats
+
+
 def upsert(spark: SparkSession, fresh: DataFrame, table_dir: str) -> None:
     """Merge fresh stats into the table; the fresh row replaces the stored one.
 

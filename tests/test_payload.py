@@ -77,3 +77,14 @@ def test_encode_then_decode_round_trips(spark, pairs):
 def test_schema_is_explicit(spark):
     assert [f.name for f in schemas.SPEED_MESSAGES.fields] == ["topic_partition", "msg_offset", "record_ts",
                                                                  "msg_key", "value"]
+
+
+def test_fail_mode_raises_on_invalid_records(spark):
+    import pytest
+
+    good = _messages(spark, ['{"monitor_id":"000001","speed":"038"}'])
+    assert rd.parse_readings(good, on_error="fail").count() == 1
+    bad = _messages(spark, ['{"monitor_id":"000001","speed":"038"}', "not json"])
+    with pytest.raises(rd.InvalidRecords):
+        rd.parse_readings(bad, on_error="fail")
+    assert rd.parse_readings(bad).count() == 1

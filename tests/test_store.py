@@ -61,3 +61,23 @@ def test_overwrite_entries(spark):
     writes = spark.createDataFrame([("2019-05-29 10:29", "0005", "4.0")], SNAPSHOT)
     got = {tuple(r) for r in so.overwrite_entries(base, writes).collect()}
     assert got == {("2019-05-29 10:29", "0005", "4.0"), ("2019-05-29 10:29", "0015", "2.0")}
+
+
+def test_stats_table_replaces_days_and_reads_windows(spark, scratch):
+    from roadcast.sources import stats_table
+
+    def frame(rows):
+        return st.with_stats_columns(spark.createDataFrame(
+            rows, "monitor_id string, bucket_ts timestamp, speed_sum long, vehicle_count long"))
+
+    table = scratch + "/stats"
+    stats_table.replace_days(frame([("a", datetime(2026, 3, 7, 1, 0), 10, 1),
+                                    ("a", datetime(2026, 3, 8, 1, 0), 20, 1)]), table)
+    fresh = frame([("b", datetime(2026, 3, 8, 2, 0), 30, 1)])
+    stats_table.replace_days(fresh, table)
+    stats_table.replace_days(fresh, table)
+    got = {(r.monitor_id, r.bucket_ts.day) for r in stats_table.read(spark, table).collect()}
+    assert got == {("a", 7), ("b", 8)}
+    window = stats_table.read_window(spark, table, spark.createDataFrame([("b",)], "monitor_id string"),
+                                     datetime(2026, 3, 8), datetime(2026, 3, 9))
+    assert [(r.monitor_id, r.speed_sum) for r in window.collect()] == [("b", 30)]
