@@ -52,9 +52,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make the roadcast package importable by the Python workers.
 
     Jobs that run Python on executors (grouped model fits, report number
-    formatting, hash store clients) need the package there. When it is not
-    installed on the executors, a zip of it is added to the context with
-    ``addPyFile``, once per context, as ``--py-files`` would do.
+    formatting, hash store clients) need the package there. On a local
+    master, where the Python workers may start in another working directory,
+    a zip of the package is added with ``addPyFile`` once per context. On a
+    cluster the package is expected on the executors already (installed, or
+    shipped with ``--py-files``), so nothing is written on the driver.
     """
     import os
     import tempfile
@@ -62,7 +64,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="roadcast-pyfiles-"), "roadcast.zip")
