@@ -69,3 +69,16 @@ def load_current_models(spark: SparkSession, models_directory: str, registry_dir
     """Weights of each target's currently registered model (target_id, model_uri, weights, ...)."""
     current = current_pointers(read_registry(spark, registry_directory)).select("target_id", "model_uri")
     return load_models(spark, models_directory).join(current, ["target_id", "model_uri"], "left_semi")
+
+
+def current_after_registration(earlier: DataFrame, registry: DataFrame) -> DataFrame:
+    """Current model per target once the registry rows have been appended.
+
+    ``earlier`` is the current model per target before (target_id, model_uri,
+    trained_at, accuracy); a target with a newly registered model takes it,
+    whatever its training time, and the others keep their earlier model.
+    """
+    fresh = current_pointers(registry).select("target_id", "model_uri", "trained_at", "accuracy")
+    kept = earlier.select("target_id", "model_uri", "trained_at", "accuracy").join(
+        fresh.select("target_id"), "target_id", "left_anti")
+    return fresh.unionByName(kept)

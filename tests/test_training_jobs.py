@@ -78,3 +78,10 @@ def test_training_run_publishes_saved_models(spark, sf001, scratch):
         assert {r.target_id: r.model_uri for r in reg.collect()} == {r.target_id: r.model_uri for r in published}
     report_files = glob.glob(os.path.join(scratch, "report", "target_id=*", "*.txt"))
     assert len(report_files) == len(out)
+    earlier = modeling.current_model_registry(spark, sf001)
+    registry = model_store.read_registry(spark, model_store.registry_dir(scratch)) if published else \
+        spark.createDataFrame([], model_store.REGISTRY)
+    after = {r.target_id: r.model_uri for r in model_store.current_after_registration(earlier, registry).collect()}
+    before = {r.target_id: r.model_uri for r in earlier.collect()}
+    for r in out:
+        assert after.get(r.target_id) == (r.model_uri if r.published else before.get(r.target_id))
