@@ -100,7 +100,10 @@ def lookup_contributions(anchors: DataFrame, stats: DataFrame, topology: DataFra
         slot_index(F.col("k"), F.col("position"), cfg.lags, cfg.positions).alias("slot"),
     )
     s = stats.select("monitor_id", F.col("bucket_ts").alias("source_ts"), F.col("avg_speed").alias("value"))
-    return needs.join(s, ["monitor_id", "source_ts"]).select("target_id", "bucket_ts", "slot", "value")
+    # The lagged buckets asked for are usually far fewer than the stats rows:
+    # after a size check they are broadcast, so the stats are read without a
+    # shuffle; otherwise both sides shuffle on (monitor_id, source_ts).
+    return join_small(s, needs, ["monitor_id", "source_ts"]).select("target_id", "bucket_ts", "slot", "value")
 
 
 def assemble_features(anchors: DataFrame, contributions: DataFrame, cfg: RoadConfig = DEFAULT,

@@ -33,15 +33,17 @@ def bucket_stats(readings: DataFrame, bucket_seconds: int = 60, deduplicate: boo
 
     A bucket is kept only when its speed **sum** is positive, so zero and
     negative readings still count in kept buckets. With ``deduplicate`` the
-    input may hold replayed copies of a record: copies share monitor and
-    bucket, so rows are shuffled once by (monitor_id, bucket_ts) and copies are
-    removed inside that partitioning before the sum, with no second shuffle.
+    input may hold replayed copies of a record. Copies are removed first by
+    a distinct over the record's typed columns, which combines map-side, so a
+    record replayed many times costs one row per map task; the sums then
+    combine map-side again before the small final shuffle by
+    (monitor_id, bucket_ts). Neither a hot monitor nor a hot bucket ever lands
+    whole in one task.
     """
-    bucketed = readings.select("monitor_id", bucket_start(F.col("ts"), bucket_seconds).alias("bucket_ts"),
-                               "speed", *([c for c in RECORD_KEY] if deduplicate else []))
+    bucketed = readings.select(*(RECORD_KEY if deduplicate else []), "monitor_id",
+                               bucket_start(F.col("ts"), bucket_seconds).alias("bucket_ts"), "speed")
     if deduplicate:
-        bucketed = (bucketed.repartition("monitor_id", "bucket_ts")
-                    .dropDuplicates(["monitor_id", "bucket_ts", *RECORD_KEY]))
+        bucketed = bucketed.distinct()
     agg = (bucketed.groupBy("monitor_id", "bucket_ts")
            .agg(F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count")))
     return drop_empty_buckets(with_stats_columns(agg))
