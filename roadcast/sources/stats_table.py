@@ -24,9 +24,15 @@ def _writer(df: DataFrame):
             .partitionBy("day"))
 
 
-def replace_days(stats: DataFrame, table_dir: str) -> None:
-    """Write stats, replacing exactly the days present in ``stats``."""
-    _writer(stats.repartition("day")).parquet(table_dir)
+def replace_days(stats: DataFrame, table_dir: str, files_per_day: int = 16) -> None:
+    """Write stats, replacing exactly the days present in ``stats``.
+
+    Rows are spread over ``files_per_day`` hash buckets of monitor_id within
+    each day, so a day is written by that many tasks in parallel instead of
+    by one, and each day folder gets a bounded number of files.
+    """
+    spread = F.pmod(F.xxhash64("monitor_id"), F.lit(files_per_day))
+    _writer(stats.repartition("day", spread)).parquet(table_dir)
 
 
 def write_all(stats: DataFrame, table_dir: str) -> None:
