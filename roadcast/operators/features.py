@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from roadcast.config import DEFAULT, RoadConfig
 from roadcast.functions.speed import speed_class
-from roadcast.operators.joins import join_small
+from roadcast.operators.joins import bounded_by, join_small
 
 ANCHOR_KEY = ["target_id", "bucket_ts"]
 
@@ -131,7 +131,7 @@ def assemble_features(anchors: DataFrame, contributions: DataFrame, cfg: RoadCon
 def feature_vectors(stats: DataFrame, topology: DataFrame, start: datetime, end: datetime,
                     cfg: RoadConfig = DEFAULT) -> DataFrame:
     """Feature vector of every valid target at every bucket of [start, end]."""
-    targets = topology.select("target_id").distinct()
+    targets = bounded_by(topology, topology.select("target_id").distinct())
     anchors = range_anchors(targets, start, end, cfg.bucket_seconds)
     return assemble_features(anchors, forward_contributions(stats, topology, cfg, start, end), cfg)
 

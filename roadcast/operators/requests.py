@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.timefmt import parse_request_minute, strip_space
-from roadcast.operators.joins import pair_with_all
+from roadcast.operators.joins import bounded_by, pair_with_all
 
 NO_TIME = "no_time"
 BAD_TIME = "bad_time"
@@ -44,7 +44,7 @@ def request_minutes(classified: DataFrame, targets: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_requests"), F.min("submitted_at").alias("first_submitted")))
     every = (ok.where(F.col("target_id").isNull()).groupBy("bucket_ts")
              .agg(F.count(F.lit(1)).alias("n_requests"), F.min("submitted_at").alias("first_submitted")))
-    spread = pair_with_all(every, targets.select("target_id").distinct())
+    spread = pair_with_all(every, bounded_by(targets, targets.select("target_id").distinct()))
     both = named.unionByName(spread.select("target_id", "bucket_ts", "n_requests", "first_submitted"))
     return both.groupBy("target_id", "bucket_ts").agg(
         F.sum("n_requests").cast("long").alias("n_requests"), F.min("first_submitted").alias("first_submitted"))

@@ -21,7 +21,7 @@ from roadcast.operators import fitting
 from roadcast.operators import readings as rd
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
-from roadcast.operators.joins import sized
+from roadcast.operators.joins import bounded_by, sized
 from roadcast.sources.tables import RoadTables
 
 STORE_WEEK_AS_OF = datetime(2026, 3, 8, 23, 59)
@@ -59,7 +59,7 @@ class TrainingInputs:
 
     @property
     def targets(self) -> DataFrame:
-        return self.topology.select("target_id").distinct()
+        return bounded_by(self.topology, self.topology.select("target_id").distinct())
 
     @property
     def stats(self) -> DataFrame:
