@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast import schemas
-from roadcast.session import ship_package
+from roadcast.session import apply_settings, ship_package
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,9 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class RoadTables:
-    """Lazy access to the five input tables of one data folder."""
+    """Lazy access to the five input tables of one data folder.
+
+    Creating it pins the session settings the jobs rely on (UTC session time
+    zone, adaptive execution, dynamic partition overwrite), since store keys,
+    minutes and days are all UTC.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        apply_settings(spark)
         ship_package(spark)
         self.spark = spark
         self.data_dir = data_dir
