@@ -93,28 +93,59 @@ def congestion_episodes(stats: DataFrame, bucket_seconds: int = 60, class_width:
                         num_classes: int = 7, clear_above: int = 3) -> DataFrame:
     """Maximal runs of congested buckets one bucket apart, per monitor.
 
-    Gaps and islands: within a monitor, consecutive congested buckets share
-    (bucket number - row number). The window runs over minute statistics,
-    at most one row per monitor and bucket, so a group is bounded by the
-    time span, not by how many readings a monitor sends.
+    Gaps and islands inside each (monitor, day): consecutive congested
+    buckets share (bucket number - row number), so every window holds at most
+    one day of one monitor. Only islands that touch midnight can continue
+    into the next day; those (at most two per monitor and day) are chained
+    in a second, small window, and the runs are summed per chain.
     """
+    per_day = MINUTES_PER_DAY * 60 // bucket_seconds
     cls = speed_class(F.col("avg_speed"), class_width, num_classes)
-    congested = stats.where(cls <= clear_above).withColumn(
-        "_n", F.floor(F.unix_seconds("bucket_ts") / F.lit(bucket_seconds)).cast("long"))
-    w = Window.partitionBy("monitor_id").orderBy("_n")
-    islands = congested.withColumn("_island", F.col("_n") - F.row_number().over(w))
-    return islands.groupBy("monitor_id", "_island").agg(
-        F.min("bucket_ts").alias("start_ts"), F.max("bucket_ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("n_minutes"), F.sum("vehicle_count").alias("vehicles"),
-        F.min("avg_speed").alias("min_avg_speed")).drop("_island")
+    n = F.floor(F.unix_seconds("bucket_ts") / F.lit(bucket_seconds)).cast("long")
+    congested = stats.where(cls <= clear_above).select(
+        "monitor_id", n.alias("_n"), F.floor(n / per_day).alias("_day"), "vehicle_count", "avg_speed")
+    w = Window.partitionBy("monitor_id", "_day").orderBy("_n")
+    islands = (congested.withColumn("_island", F.col("_n") - F.row_number().over(w))
+               .groupBy("monitor_id", "_day", "_island")
+               .agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"),
+                    F.count(F.lit(1)).alias("n_minutes"), F.sum("vehicle_count").alias("vehicles"),
+                    F.min("avg_speed").alias("min_avg_speed")))
+    touches = (F.pmod(F.col("_first"), F.lit(per_day)) == 0) | (F.pmod(F.col("_last"), F.lit(per_day)) == per_day - 1)
+    inner = islands.where(~touches)
+    edge = islands.where(touches)
+    chain = Window.partitionBy("monitor_id").orderBy("_first")
+    starts = F.coalesce(F.lag("_last").over(chain) != F.col("_first") - 1, F.lit(True))
+    chained = (edge.withColumn("_new", F.when(starts, 1).otherwise(0))
+               .withColumn("_chain", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("monitor_id", "_chain")
+               .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                    F.sum("n_minutes").alias("n_minutes"), F.sum("vehicles").alias("vehicles"),
+                    F.min("min_avg_speed").alias("min_avg_speed")))
+    cols = ["monitor_id", "_first", "_last", "n_minutes", "vehicles", "min_avg_speed"]
+    runs = inner.select(*cols).unionByName(chained.select(*cols))
+    return runs.select("monitor_id",
+                       F.timestamp_seconds(F.col("_first") * bucket_seconds).alias("start_ts"),
+                       F.timestamp_seconds(F.col("_last") * bucket_seconds).alias("end_ts"),
+                       F.col("n_minutes").cast("long"), F.col("vehicles").cast("long"), "min_avg_speed")
 
 
 def silent_gaps(readings: DataFrame, min_silent: int = 10, bucket_seconds: int = 60) -> DataFrame:
-    """Stretches of at least ``min_silent`` buckets without a reading, per monitor."""
-    active = readings.select("monitor_id", F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds))
-                             .cast("long").alias("_n")).distinct()
-    w = Window.partitionBy("monitor_id").orderBy("_n")
-    pairs = active.withColumn("_prev", F.lag("_n").over(w)).where(F.col("_prev").isNotNull())
+    """Stretches of at least ``min_silent`` buckets without a reading, per monitor.
+
+    Consecutive active buckets are paired inside each (monitor, day); the
+    pair that spans days joins a day's first active bucket with the last
+    active bucket of the monitor's previous active day, found in a window over
+    one row per monitor and day. No window ever holds more than one day.
+    """
+    per_day = MINUTES_PER_DAY * 60 // bucket_seconds
+    n = F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)).cast("long")
+    active = readings.select("monitor_id", n.alias("_n")).distinct().withColumn("_day", F.floor(F.col("_n") / per_day))
+    w = Window.partitionBy("monitor_id", "_day").orderBy("_n")
+    within = active.select("monitor_id", F.lag("_n").over(w).alias("_prev"), "_n")
+    days = active.groupBy("monitor_id", "_day").agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"))
+    dw = Window.partitionBy("monitor_id").orderBy("_day")
+    across = days.select("monitor_id", F.lag("_last").over(dw).alias("_prev"), F.col("_first").alias("_n"))
+    pairs = within.unionByName(across).where(F.col("_prev").isNotNull())
     silent = F.col("_n") - F.col("_prev") - 1
     return (pairs.where(silent >= min_silent)
             .select("monitor_id",

@@ -83,3 +83,18 @@ def test_request_parsing(spark):
     mins = {(r.target_id, r.bucket_ts, r.n_requests) for r in rq.request_minutes(c, targets).collect()}
     assert mins == {("0005", datetime(2026, 3, 8, 10, 29), 2), ("0015", datetime(2026, 3, 8, 10, 29), 1),
                     ("0005", datetime(2026, 3, 8, 9, 5), 1), ("0015", datetime(2026, 3, 8, 9, 5), 1)}
+
+
+def test_episodes_and_gaps_across_midnight(spark):
+    base = datetime(2026, 3, 7, 23, 50)
+    # congested without a break from 23:50 on day one to 00:10 two days later, then a clear minute
+    minutes = list(range(0, 60 * 24 + 21)) + [60 * 24 + 22]
+    stats = spark.createDataFrame(
+        [("m", base + timedelta(minutes=i), 20, 1, 20.0 if i != 60 * 24 + 22 else 70.0) for i in minutes],
+        "monitor_id string, bucket_ts timestamp, speed_sum long, vehicle_count long, avg_speed double")
+    eps = [(r.start_ts, r.end_ts, r.n_minutes) for r in q.congestion_episodes(stats).collect()]
+    assert eps == [(base, base + timedelta(minutes=60 * 24 + 20), 60 * 24 + 21)]
+    rows = [("m", datetime(2026, 3, 7, 23, 55, 1), 5), ("m", datetime(2026, 3, 9, 0, 7, 0), 5),
+            ("m", datetime(2026, 3, 9, 0, 8, 0), 5)]
+    gaps = [(r.gap_start, r.gap_end, r.silent_minutes) for r in q.silent_gaps(_readings(spark, rows)).collect()]
+    assert gaps == [(datetime(2026, 3, 7, 23, 56), datetime(2026, 3, 9, 0, 7), 24 * 60 + 11)]
