@@ -2,9 +2,9 @@
 
 * ``prefix_max_before``: the largest value among earlier rows of the same
   sequence (a topic partition ordered by offset). The sequence is cut into
-  blocks of consecutive order values; block maxima give the prefix over
-  earlier blocks, and a window inside each block gives the rest, so no task
-  ever holds more than one block.
+  blocks of consecutive order values; block maxima, prefixed the same way one
+  level up, give the maximum over earlier blocks, and a window inside each
+  block gives the rest, so no task holds more than one block.
 * ``top_k``: the k first rows per group. Rows are spread over salted
   sub-groups, each keeps its own k first, and the final pick runs over at
   most k x salts rows per group.
@@ -19,19 +19,28 @@ from roadcast.operators.joins import join_small
 
 
 def prefix_max_before(df: DataFrame, seq_col: str, order_col: str, value_col: str,
-                      out_col: str = "prev_max", block_size: int = 100_000) -> DataFrame:
+                      out_col: str = "prev_max", block_size: int = 100_000, levels: int = 2) -> DataFrame:
     """Add ``out_col``: max(value) over rows of the same sequence with a smaller order value.
 
-    Null when there is no earlier row. Order values must be unique per sequence.
+    Null when there is no earlier row. Order values must be unique per
+    sequence. Rows are cut into blocks of ``block_size`` consecutive order
+    values; the maximum of earlier blocks comes from the same operator applied
+    to the block maxima (``levels`` deep), and a window inside each block
+    gives the rest. Every window holds at most ``block_size`` rows, except the
+    top level, which holds (rows per sequence) / block_size ** levels.
     """
-    blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
-    block_max = blocked.groupBy(seq_col, "_block").agg(F.max(value_col).alias("_bmax"))
-    earlier_blocks = Window.partitionBy(seq_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = block_max.select(seq_col, "_block", F.max("_bmax").over(earlier_blocks).alias("_prior"))
-    earlier_rows = Window.partitionBy(seq_col, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    within = blocked.withColumn("_within", F.max(value_col).over(earlier_rows))
-    joined = join_small(within, prior, [seq_col, "_block"], "left")
-    return joined.withColumn(out_col, F.greatest("_prior", "_within")).drop("_block", "_prior", "_within")
+    block, bmax, prior, within = (f"_block{levels}", f"_bmax{levels}", f"_prior{levels}", f"_within{levels}")
+    blocked = df.withColumn(block, F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
+    block_max = blocked.groupBy(seq_col, block).agg(F.max(value_col).alias(bmax))
+    if levels > 1:
+        earlier = prefix_max_before(block_max, seq_col, block, bmax, prior, block_size, levels - 1).drop(bmax)
+    else:
+        earlier_blocks = Window.partitionBy(seq_col).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = block_max.select(seq_col, block, F.max(bmax).over(earlier_blocks).alias(prior))
+    earlier_rows = Window.partitionBy(seq_col, block).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = blocked.withColumn(within, F.max(value_col).over(earlier_rows))
+    joined = join_small(inside, earlier, [seq_col, block], "left")
+    return joined.withColumn(out_col, F.greatest(prior, within)).drop(block, prior, within)
 
 
 def top_k(df: DataFrame, group_cols: list[str], order_cols: list, k: int, rank_col: str = "rank",

@@ -13,10 +13,12 @@ def test_prefix_max_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(p, o, rnd.randint(0, 1000)) for p in range(3) for o in rnd.sample(range(5000), 400)]
     df = spark.createDataFrame(rows, "p int, o long, v long")
-    got = {(r.p, r.o): r.prev_max for r in prefix_max_before(df, "p", "o", "v", block_size=97).collect()}
-    for p, o, _ in rows:
-        earlier = [v for (pp, oo, v) in rows if pp == p and oo < o]
-        assert got[(p, o)] == (max(earlier) if earlier else None)
+    for block_size, levels in ((97, 1), (7, 2), (3, 3)):
+        got = {(r.p, r.o): r.prev_max
+               for r in prefix_max_before(df, "p", "o", "v", block_size=block_size, levels=levels).collect()}
+        for p, o, _ in rows:
+            earlier = [v for (pp, oo, v) in rows if pp == p and oo < o]
+            assert got[(p, o)] == (max(earlier) if earlier else None)
 
 
 def test_top_k_matches_sort(spark):
