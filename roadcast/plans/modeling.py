@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadcast.config import DEFAULT
-from roadcast.functions import numfmt, timefmt
+from roadcast.functions import numfmt
 from roadcast.functions.speed import is_clear
 from roadcast.operators import fitting
 from roadcast.operators import models as mo

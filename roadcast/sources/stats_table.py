@@ -74,7 +74,3 @@ def upsert(spark: SparkSession, fresh: DataFrame, table_dir: str) -> None:
     touched = current.join(days, "day", "left_semi").select(*STATS_COLUMNS)
     merged = merge_stats(touched, fresh).checkpoint(eager=True)
     replace_days(merged, table_dir)
-
-
-def days_of(stats: DataFrame) -> DataFrame:
-    return stats.select(F.col("day")).distinct()

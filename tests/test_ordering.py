@@ -1,7 +1,6 @@
 import random
 from datetime import datetime, timedelta
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from roadcast.operators import quality as q
