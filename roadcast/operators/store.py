@@ -128,6 +128,12 @@ def forecast_entries_of(forecasts: DataFrame) -> DataFrame:
                     F.concat(F.col("speed_class").cast("string"), F.lit(".0")).alias("value")))
 
 
+def pointer_entries(models: DataFrame) -> DataFrame:
+    """Published models (target_id, model_uri) in the model pointer layout."""
+    return models.select(F.lit(MODEL_KEY).alias("hash_key"), F.col("target_id").alias("field"),
+                         F.col("model_uri").alias("value"))
+
+
 def overwrite_entries(base: DataFrame, writes: DataFrame) -> DataFrame:
     """Entries after ``writes`` replace any base entry with the same key and field."""
     kept = base.join(writes.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")

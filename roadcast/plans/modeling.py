@@ -17,6 +17,7 @@ from roadcast.operators import store as so
 from roadcast.operators.joins import sized
 from roadcast.plans.training import STORE_WEEK, TrainingInputs, trainable_counts
 from roadcast.sources import model_store
+from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
 from roadcast.sources.workspace import fresh_dir
 
@@ -137,8 +138,9 @@ def train_target_models(spark: SparkSession, data_dir: str, root: str | None = N
     Validates the neighbour lists (only valid targets are trained), fits on
     the training split, scores the test split, publishes models whose accuracy
     is strictly above the gate: the weights are saved under a version first,
-    then a registry row is appended. Targets whose new model fails keep their
-    current model. The training report is written beside the models.
+    then a registry row is appended and the store's model pointer is set.
+    Targets whose new model fails keep their current model. The training
+    report is written beside the models.
     """
     inputs = TrainingInputs(spark, data_dir)
     cfg = inputs.cfg
@@ -160,6 +162,7 @@ def train_target_models(spark: SparkSession, data_dir: str, root: str | None = N
     model_store.save_models(published, model_store.models_dir(root), version)
     model_store.register(spark, published.select("target_id", "trained_at", "model_uri", "accuracy"),
                          model_store.registry_dir(root))
+    FolderHashStore(os.path.join(root, "hash_store")).write(so.pointer_entries(published))
     accuracies = results.select("target_id", "accuracy")
     write_report(report_lines(split.select("target_id", "bucket_ts", "label", "features"), accuracies),
                  os.path.join(root, "report"))

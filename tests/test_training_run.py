@@ -51,6 +51,10 @@ def test_learnable_target_is_published(spark, scratch):
     saved = model_store.load_current_models(spark, model_store.models_dir(root), model_store.registry_dir(root)).collect()
     assert [(m.target_id, m.model_uri) for m in saved] == [("0005", r.model_uri)]
     assert len(saved[0].weights) == 7 and len(saved[0].weights[0]) == 15
+    from roadcast.sources.hashstore import FolderHashStore
+
+    pointers = FolderHashStore(os.path.join(root, "hash_store")).read(spark).collect()
+    assert [tuple(p) for p in pointers] == [("model", "0005", r.model_uri)]
     report = os.path.join(root, "report", "target_id=0005")
     lines = open([os.path.join(report, f) for f in os.listdir(report) if f.endswith(".txt")][0]).read().splitlines()
     assert len(lines) == 601
