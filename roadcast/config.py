@@ -1,8 +1,8 @@
 """Job parameters with their defaults.
 
-The defaults are those of the original road-congestion application: one-minute
-buckets, three lagged minutes from five neighbours, seven speed classes of
-width 10, a seeded 60/40 split and a 0.6 accuracy gate.
+Defaults: one-minute buckets, three lagged minutes from five neighbours, a
+one-hour training lookback, seven speed classes of width 10, a seeded 60/40
+split, no intercept and a 0.6 accuracy gate.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ class RoadConfig:
     clear_above: int = 3              # class above which the road is clear
     train_share: float = 0.6          # share of samples used for training
     seed: int = 11                    # seed of the repeatable split
-    fit_intercept: bool = False       # the original jobs fit no intercept
+    fit_intercept: bool = False       # models fit no intercept unless asked
     min_accuracy: float = 0.6         # publication gate, exclusive
     watermark_delay: str = "1 minute"  # streaming lateness allowance
     trigger: str = "5 seconds"        # streaming micro-batch interval

@@ -2,8 +2,8 @@
 
 The store's statistics feed the features. Training uses the anchor minutes
 [as_of - (lookback - lags), as_of]; the default job covers the whole stored
-week before 2026-03-09 (lookback 10080 minutes), where the original
-application looked back one hour.
+week before 2026-03-09 (lookback 10080 minutes) rather than the configured
+one-hour default.
 """
 
 from __future__ import annotations
@@ -171,7 +171,7 @@ def _fit(spark, data_dir, method: str, fit_intercept: bool = False) -> DataFrame
 
 
 def fit_target_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One seven-class model per trainable target, no intercept, as originally trained."""
+    """One seven-class model per trainable target, without intercept (the default model)."""
     return _fit(spark, data_dir, "per_target")
 
 
