@@ -10,7 +10,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def _session():
     from roadcast.session import build_session
 
-    return build_session("local[4]", shuffle_partitions=8, **{"spark.ui.showConsoleProgress": "false"})
+    return build_session("local[4]", shuffle_partitions=8, **{"spark.ui.showConsoleProgress": "false",
+                                                              "spark.driver.memory": "8g"})
 
 
 @pytest.fixture(scope="session")
