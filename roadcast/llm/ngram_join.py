@@ -30,7 +30,8 @@ EXTRA = 10  # per cent by which prefixes are longer than one common shingle need
 FREQUENT_SHARE = 0.004  # share of a block's documents from which a shingle counts as frequent
 MOST_FREQUENT = 65536
 BLOCK_SHINGLES = 1 << 20
-GROUP_SETS = 1500
+GROUP_SETS = 4000  # sets of a candidate group above which it is cut into blocks
+MOST_BLOCKS = 64
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None]]:
@@ -89,7 +90,7 @@ def _prefixes(frequent: np.ndarray):
             seen.add(key)
             n = len(found)
             length = min(n, n - -(-SIMILARITY * n // 100) + 1 + EXTRA * n // 100)
-            often = np.isin(found, frequent)
+            often = frequent[np.searchsorted(frequent, found)] == found
             order = np.argsort(often, kind="stable")[:length]
             parts.append((found[order].view(np.int64), np.full(length, doc_id, np.int64), often[order]))
             size += length
@@ -153,35 +154,48 @@ class Trie:
                 "end": np.array(ends)})
             spans = below
 
-    def similar(self, probe: np.ndarray, member: np.ndarray) -> np.ndarray:
-        """The stored sets similar to the probe. ``member`` is a scratch array of False, one per number."""
-        member[probe] = True
-        found, n = [np.zeros(0, np.int64)], len(probe)
-        above = alive = None
+    def similar(self, probes: list[np.ndarray], numbers: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (probe, stored set) that are similar. The probes, numbers below ``numbers``, walk the trie together.
+
+        Each node adds its run's overlap to its parent's, so sets with a common
+        beginning share that work. A subtree is left when, for every probe, even
+        all numbers that remain could not reach the overlap required.
+        """
+        member = np.zeros((numbers, len(probes)), np.uint8)
+        for i, probe in enumerate(probes):
+            member[probe, i] = 1
+        taken = np.zeros((numbers + 1, len(probes)), np.int32)
+        np.cumsum(member, axis=0, out=taken[1:], dtype=np.int32)
+        n = taken[-1]
+        found = []
+        nodes, above, place = np.arange(len(self.levels[0]["parent"])), None, None
         for level in self.levels:
-            nodes = np.arange(len(level["parent"])) if above is None else np.flatnonzero(alive[level["parent"]])
-            common = np.zeros(len(level["parent"]), np.int64)
+            if above is not None:
+                nodes = np.flatnonzero(place[level["parent"]] >= 0)
             if not len(nodes):
                 break
+            common = np.zeros((len(nodes), len(probes)), np.int32)
             start, length = level["start"][nodes], level["length"][nodes]
-            flags = np.concatenate(([0], np.cumsum(member[level["numbers"][_ranges(start, length)]])))
-            stops = np.cumsum(length)
-            common[nodes] = flags[stops] - flags[stops - length]
+            full = np.flatnonzero(length)
+            if len(full):
+                run = level["numbers"][_ranges(start[full], length[full])]
+                common[full] = np.add.reduceat(member[run], np.cumsum(length[full]) - length[full], axis=0,
+                                               dtype=np.int32)
             if above is not None:
-                common[nodes] += above[level["parent"][nodes]]
+                common += above[place[level["parent"][nodes]]]
+            depth = level["depth"][nodes][:, None]
             last = np.where(length > 0, level["numbers"][np.maximum(start + length - 1, 0)], -1)
-            rest = n - np.searchsorted(probe, last, side="right")
-            depth = level["depth"][nodes]
-            best = np.clip(depth + rest, level["low"][nodes], level["high"][nodes])
-            reach = common[nodes] + np.minimum(rest, best - depth)
-            alive = np.zeros(len(common), bool)
-            alive[nodes] = (100 + SIMILARITY) * reach >= SIMILARITY * (n + best)
-            ended = nodes[level["end"][nodes] >= 0]
-            match = (100 + SIMILARITY) * common[ended] >= SIMILARITY * (n + level["depth"][ended])
-            found.append(level["end"][ended[match]])
-            above = common
-        member[probe] = False
-        return np.concatenate(found)
+            rest = n - taken[last + 1]
+            best = np.clip(depth + rest, level["low"][nodes][:, None], level["high"][nodes][:, None])
+            reach = common + np.minimum(rest, best - depth)
+            alive = ((100 + SIMILARITY) * reach >= SIMILARITY * (n + best)).any(axis=1)
+            ended = np.flatnonzero(level["end"][nodes] >= 0)
+            row, probe = np.nonzero((100 + SIMILARITY) * common[ended] >= SIMILARITY * (n + depth[ended]))
+            found.append((probe, level["end"][nodes[ended[row]]]))
+            above = common[alive]
+            place = np.full(len(level["parent"]), -1)
+            place[nodes[alive]] = np.arange(alive.sum())
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -205,7 +219,6 @@ def _linked_sets(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     split = low != high
     stored, probes = np.flatnonzero(block == high), np.flatnonzero(block == low)
     trie = Trie([sets[i] for i in stored])
-    member = np.zeros(len(shingles), bool)
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
     def top(x: int) -> int:
@@ -214,14 +227,17 @@ def _linked_sets(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
             x = root[x]
         return x
 
-    for i in probes:
-        partners = stored[trie.similar(sets[i], member)]
-        partners = partners[partners != i]
-        links[i] += copies[partners].sum()
+    width = max(1, min(64, (1 << 25) // (5 * len(shingles) + 1)))
+    for first in range(0, len(probes), width):
+        some = probes[first:first + width]
+        who, partner = trie.similar([sets[i] for i in some], len(shingles))
+        who, partner = some[who], stored[partner]
+        who, partner = who[who != partner], partner[who != partner]
+        np.add.at(links, who, copies[partner])
         if split:
-            links[partners] += copies[i]
-        for j in partners:
-            a, b = top(i), top(int(j))
+            np.add.at(links, partner, copies[who])
+        for i, j in zip(who.tolist(), partner.tolist()):
+            a, b = top(i), top(j)
             root[max(a, b)] = min(a, b)
     group = np.array([ids[top(i)] for i in range(len(ids))], np.int64)
     return pa.table({"a": ids, "b": group, "n_links": links})
@@ -243,7 +259,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _summaries, "doc_id long, n_shingles long, digest binary, shingle long, hits long"), "shingle-sets")
     frequent = (summary.where("hits is not null").groupBy("shingle").agg(F.sum("hits").alias("hits"))
                 .orderBy(F.desc("hits"), "shingle").limit(MOST_FREQUENT).select("shingle").toPandas())
-    often = np.sort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
+    often = np.sort(np.append(frequent["shingle"].to_numpy(np.int64), -1).view(np.uint64))  # -1: above all others
     sets = summary.where("hits is null")
     equal = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
              .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
@@ -266,14 +282,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reach = written(components(hits.join(hub, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
                                .distinct()), "candidate-groups")
 
-    # Sets of a group meet in one task; a large group is cut into blocks, and each pair of blocks is a task.
-    sizes = reach.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SETS).alias("blocks"))
-    members = (reach.join(sizes, "component")
-               .join(candidates.groupBy("set_id").agg(F.first("copies").alias("copies")), F.col("node") == F.col("set_id"))
-               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-               .select(F.col("node").alias("doc_id"), "component", "copies", "blocks", "block"))
-    tasks = (texts.join(members.hint("shuffle_hash"), "doc_id")
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    # Sets of a group meet in one task. A large group is cut into blocks by set size; each pair of blocks whose
+    # sizes allow similar sets is a task.
+    n_sets = reach.join(sets.where("doc_id = set_id").select("set_id", "n_shingles", "copies").distinct(),
+                        F.col("node") == F.col("set_id")).drop("set_id")
+    cuts = (n_sets.groupBy("component").agg(F.count("*").alias("members"), F.percentile_approx(
+        "n_shingles", [i / MOST_BLOCKS for i in range(1, MOST_BLOCKS)]).alias("cuts"))
+        .select("component", F.when(F.col("members") > GROUP_SETS, F.array_distinct("cuts"))
+                .otherwise(F.array().cast("array<bigint>")).alias("cuts")))
+    members = (n_sets.join(cuts, "component")
+               .withColumn("block", F.size(F.filter("cuts", lambda cut: cut < F.col("n_shingles"))))
+               .select(F.col("node").alias("doc_id"), "component", "copies", "n_shingles", "cuts", "block"))
+    smallest = lambda block: F.coalesce(F.get("cuts", block - 1) + 1, F.lit(0))
+    largest = lambda block: F.coalesce(F.get("cuts", block), F.lit(2**40))
+    partners = F.filter(F.sequence(F.lit(0), F.size("cuts")), lambda other: F.when(
+        other < F.col("block"), 100 * largest(other) >= SIMILARITY * smallest(F.col("block"))).otherwise(
+        100 * largest(F.col("block")) >= SIMILARITY * smallest(other)))
+    tasks = (texts.join(members.hint("shuffle_hash"), "doc_id").withColumn("other", F.explode(partners))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
     links = written(tasks.groupBy("component", "low", "high").applyInArrow(
         _linked_sets, "a long, b long, n_links long"), "links")
