@@ -26,7 +26,7 @@ from roadcast.session import ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent of the union
-EXTRA = 10  # per cent by which prefixes are longer than one common shingle needs
+EXTRA = 20  # per cent by which prefixes are longer than one common shingle needs
 FREQUENT_SHARE = 0.004  # share of a block's documents from which a shingle counts as frequent
 MOST_FREQUENT = 65536
 BLOCK_SHINGLES = 1 << 20
@@ -269,15 +269,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Prefix shingles that two sets share. Frequent ones are shared by definition, so they are dealt by document.
     prefixes = texts.mapInArrow(_prefixes(often), "shingle long, doc_id long, often boolean")
-    group = Window.partitionBy(F.when(F.col("often"), F.col("doc_id")).otherwise(F.col("shingle")), "often")
-    shared = written(prefixes.withColumn("first", F.min("doc_id").over(group))
-                     .withColumn("last", F.max("doc_id").over(group))
-                     .where("often or first < last").select("shingle", "doc_id"), "shared-shingles")
+    group = Window.partitionBy("often", "dealt")
+    shared = (prefixes.withColumn("dealt", F.when(F.col("often"), F.col("doc_id")).otherwise(F.col("shingle")))
+              .withColumn("held", F.count("*").over(group)).where("often or held > 1")
+              .select("shingle", "doc_id", F.when(F.col("often"), F.lit(2**40)).otherwise(F.col("held")).alias("held")))
+    shared = written(shared, "shared-shingles")
     needed = 1 + F.floor(F.lit(EXTRA * SIMILARITY) * F.col("n_shingles") / 10000)
-    candidates = (shared.groupBy("doc_id").count().join(sets, "doc_id")
-                  .where(F.col("count") >= needed).select("doc_id", "set_id", "copies"))
+    candidates = (shared.groupBy("doc_id").agg(F.count("*").alias("n_shared")).join(sets, "doc_id")
+                  .withColumn("spare", F.col("n_shared") - needed).where("spare >= 0")
+                  .select("doc_id", "set_id", "copies", "spare"))
     candidates = written(candidates, "candidates")
-    hits = shared.join(candidates, "doc_id").select("shingle", "set_id")
+    # Similar sets have that many of these shingles in common, so one is among the rarest that neither can spare.
+    rarest = F.row_number().over(Window.partitionBy("doc_id").orderBy("held", "shingle"))
+    hits = (shared.join(candidates, "doc_id").withColumn("rank", rarest).where("rank <= spare + 1")
+            .select("shingle", "set_id"))
     hub = hits.groupBy("shingle").agg(F.min("set_id").alias("hub"))
     reach = written(components(hits.join(hub, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
                                .distinct()), "candidate-groups")
