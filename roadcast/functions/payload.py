@@ -21,8 +21,9 @@ NO_SPEED = "no_speed"
 BAD_SPEED = "bad_speed"
 REASONS = (NULL_VALUE, NOT_JSON, NO_MONITOR, NO_SPEED, BAD_SPEED)
 
-_OBJECT_TEXT = r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*$"
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_OBJECT_TEXT = r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*\z"
+_END = "end of payload"  # parsed behind the payload, so that text after the object is noticed
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -35,14 +36,16 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     of rewriting them in terms of the raw text, which would parse it again.
     """
     value = F.col(value_col)
-    parsed = df.withColumn("_doc", F.explode(F.array(F.try_parse_json(value))))
+    parsed = df.withColumn("_doc", F.explode(F.array(F.try_parse_json(
+        F.concat(F.lit("["), value, F.lit(f',"{_END}"]'))))))
     members = parsed.withColumns({
-        "_is_object": F.col("_doc").isNotNull() & value.rlike(_OBJECT_TEXT),
-        "_monitor_type": F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.monitor_id", "variant")),
-        "_monitor": F.try_variant_get(F.col("_doc"), "$.monitor_id", "string"),
-        "_speed_text": F.trim(F.try_variant_get(F.col("_doc"), "$.speed", "string")),
+        "_is_object": (F.try_variant_get("_doc", "$[1]", "string") == _END) & value.rlike(_OBJECT_TEXT),
+        "_monitor_type": F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$[0].monitor_id", "variant")),
+        "_monitor": F.try_variant_get(F.col("_doc"), "$[0].monitor_id", "string"),
+        "_speed_type": F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$[0].speed", "variant")),
+        "_speed_text": F.trim(F.try_variant_get(F.col("_doc"), "$[0].speed", "string")),
     }).drop("_doc")
-    speed = F.when(F.col("_speed_text").rlike(_INTEGER_TEXT), F.col("_speed_text").try_cast("int"))
+    speed = F.when(F.col("_speed_type").isin("STRING", "BIGINT") & F.col("_speed_text").rlike(_INTEGER_TEXT), F.col("_speed_text").try_cast("int"))
     typed = members.withColumn("_speed", speed)
     monitor_ok = (F.col("_monitor_type") == F.lit("STRING")) & (F.length("_monitor") > 0)
     reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
@@ -54,7 +57,7 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     return (judged
             .withColumn("monitor_id", F.when(F.col("reason").isNull(), F.col("_monitor")))
             .withColumn("speed", F.when(F.col("reason").isNull(), F.col("_speed")))
-            .drop("_is_object", "_monitor_type", "_monitor", "_speed_text", "_speed"))
+            .drop("_is_object", "_monitor_type", "_monitor", "_speed_type", "_speed_text", "_speed"))
 
 
 def padded_speed(speed: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ FORECAST_KEY = "yyyy-MM-dd HH:mm"  # forecast hash key and request form
 MODEL_VERSION = "yyyyMMddHHmmss"   # version suffix of a saved model
 
 
+def instant(moment: datetime) -> Column:
+    """The moment as a timestamp; one without a zone is read as UTC, whatever the machine's zone."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
 def _int(text: Column, start: int, length: int) -> Column:
     return F.substring(text, start, length).cast("int")
 
@@ -25,7 +32,7 @@ def checked_minute(year: Column, month: Column, day: Column, hour: Column, minut
 
 def parse_store_day_minute(day_text: Column, hhmm_text: Column) -> Column:
     """Timestamp of 'yyyyMMdd' plus 'HHmm' when both are exact and real."""
-    ok = day_text.rlike(r"^[0-9]{8}$") & hhmm_text.rlike(r"^[0-9]{4}$")
+    ok = day_text.rlike(r"^[0-9]{8}\z") & hhmm_text.rlike(r"^[0-9]{4}\z")
     ts = checked_minute(_int(day_text, 1, 4), _int(day_text, 5, 2), _int(day_text, 7, 2),
                         _int(hhmm_text, 1, 2), _int(hhmm_text, 3, 2))
     return F.when(ok, ts)
@@ -33,13 +40,13 @@ def parse_store_day_minute(day_text: Column, hhmm_text: Column) -> Column:
 
 def parse_forecast_key(text: Column) -> Column:
     """Timestamp of an exact 'yyyy-MM-dd HH:mm' text with a real date and time."""
-    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$")
+    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z")
     ts = checked_minute(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2),
                         _int(text, 12, 2), _int(text, 15, 2))
     return F.when(ok, ts)
 
 
-_REQUEST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+_REQUEST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def strip_space(text: Column) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from roadcast.config import DEFAULT, RoadConfig
 from roadcast.functions.speed import speed_class
 from roadcast.operators.joins import bounded_by, join_small
+from roadcast.functions.timefmt import instant
 
 ANCHOR_KEY = ["target_id", "bucket_ts"]
 
@@ -51,7 +52,7 @@ def training_window(as_of: datetime, lookback: int, lags: int, bucket_seconds: i
 
 def range_anchors(targets: DataFrame, start: datetime, end: datetime, bucket_seconds: int = 60) -> DataFrame:
     """One anchor per target and bucket from ``start`` to ``end`` inclusive."""
-    seq = F.sequence(F.lit(start), F.lit(end), minutes(1, bucket_seconds))
+    seq = F.sequence(instant(start), instant(end), minutes(1, bucket_seconds))
     return targets.select("target_id", F.explode(seq).alias("bucket_ts"))
 
 
@@ -71,9 +72,9 @@ def forward_contributions(stats: DataFrame, topology: DataFrame, cfg: RoadConfig
     step = timedelta(seconds=cfg.bucket_seconds)
     s = stats.select("monitor_id", "bucket_ts", "avg_speed")
     if start is not None:
-        s = s.where(F.col("bucket_ts") >= F.lit(start - cfg.lags * step))
+        s = s.where(F.col("bucket_ts") >= instant(start - cfg.lags * step))
     if end is not None:
-        s = s.where(F.col("bucket_ts") < F.lit(end))
+        s = s.where(F.col("bucket_ts") < instant(end))
     linked = join_small(s, topology, "monitor_id")
     k = F.explode(F.sequence(F.lit(1), F.lit(cfg.lags))).alias("k")
     shifted = linked.select("target_id", "position", "bucket_ts", "avg_speed", k).select(
@@ -83,9 +84,9 @@ def forward_contributions(stats: DataFrame, topology: DataFrame, cfg: RoadConfig
         F.col("avg_speed").alias("value"),
     )
     if start is not None:
-        shifted = shifted.where(F.col("bucket_ts") >= F.lit(start))
+        shifted = shifted.where(F.col("bucket_ts") >= instant(start))
     if end is not None:
-        shifted = shifted.where(F.col("bucket_ts") <= F.lit(end))
+        shifted = shifted.where(F.col("bucket_ts") <= instant(end))
     return shifted
 
 
@@ -148,9 +149,9 @@ def label_rows(stats: DataFrame, targets: DataFrame, start: datetime | None = No
     """The targets' own stats rows in [start, end]: (target_id, bucket_ts, label_speed)."""
     s = stats.select(F.col("monitor_id").alias("target_id"), "bucket_ts", F.col("avg_speed").alias("label_speed"))
     if start is not None:
-        s = s.where(F.col("bucket_ts") >= F.lit(start))
+        s = s.where(F.col("bucket_ts") >= instant(start))
     if end is not None:
-        s = s.where(F.col("bucket_ts") <= F.lit(end))
+        s = s.where(F.col("bucket_ts") <= instant(end))
     return join_small(s, targets, "target_id", "left_semi")
 
 

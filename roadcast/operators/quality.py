@@ -39,9 +39,9 @@ def monitor_inventory(readings: DataFrame) -> DataFrame:
 
 def nonstandard_monitor_ids(readings: DataFrame, width: int = 6) -> DataFrame:
     """Ids that are not exactly ``width`` ASCII digits, with a normalised form."""
-    counts = (readings.where(~F.col("monitor_id").rlike(f"^[0-9]{{{width}}}$"))
+    counts = (readings.where(~F.col("monitor_id").rlike(f"^[0-9]{{{width}}}\\z"))
               .groupBy("monitor_id").agg(F.count(F.lit(1)).alias("n_readings")))
-    digits_only = F.col("monitor_id").rlike(r"^\p{Nd}+$")
+    digits_only = F.col("monitor_id").rlike(r"^\p{Nd}+\z")
     ascii_digits = F.translate("monitor_id", _DIGITS_FROM, _DIGITS_TO)
     normalised = F.when(digits_only & (F.length(ascii_digits) <= width), F.lpad(ascii_digits, width, "0"))
     return counts.select("monitor_id", "n_readings", digits_only.alias("digits_only"),

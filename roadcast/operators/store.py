@@ -29,12 +29,12 @@ def distinct_entries(snapshot: DataFrame) -> DataFrame:
 
 
 def _stats_minute(hash_key: Column, field: Column) -> Column:
-    shaped = hash_key.rlike(r"^[0-9]{8}_(?s:.+)$")
+    shaped = hash_key.rlike(r"^[0-9]{8}_(?s:.+)\z")
     return F.when(shaped, timefmt.parse_store_day_minute(F.substring(hash_key, 1, 8), field))
 
 
 def _stats_numbers(value: Column):
-    shaped = value.rlike(r"^[0-9]+_[0-9]+$")
+    shaped = value.rlike(r"^[0-9]+_[0-9]+\z")
     total = F.when(shaped, F.split_part(value, F.lit("_"), F.lit(1)).try_cast("long"))
     count = F.when(shaped, F.split_part(value, F.lit("_"), F.lit(2)).try_cast("long"))
     return total, count
@@ -42,7 +42,7 @@ def _stats_numbers(value: Column):
 
 def _forecast_class(value: Column) -> Column:
     """Whole number 0-6 written as decimal text (4, 4.0), else null."""
-    shaped = value.rlike(r"^[0-9]+(\.[0-9]+)?$")
+    shaped = value.rlike(r"^[0-9]+(\.[0-9]+)?\z")
     number = F.when(shaped, value.try_cast("decimal(38,18)"))
     whole = (number == F.floor(number)) & (number >= 0) & (number <= 6)
     return F.when(whole, number.cast("int"))

@@ -20,6 +20,7 @@ from roadcast.sources import model_store
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
 from roadcast.sources.workspace import fresh_dir
+from roadcast.functions.timefmt import instant
 
 
 def model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def train_target_models(spark: SparkSession, data_dir: str, root: str | None = N
     tested = mo.evaluate(fitting.predict(split.where(~F.col("is_train")), fitted))
     version = as_of.strftime("%Y%m%d%H%M%S")
     results = (counts.join(tested.select("target_id", F.col("n_test").alias("_nt"), "n_correct"), "target_id", "left")
-               .select("target_id", F.lit(as_of).alias("trained_at"), "n_train", "n_test",
+               .select("target_id", instant(as_of).alias("trained_at"), "n_train", "n_test",
                        F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"))
                .withColumn("accuracy", mo.accuracy(F.col("n_correct"), F.col("n_test")))
                .withColumn("published", F.coalesce(F.col("accuracy") > F.lit(cfg.min_accuracy), F.lit(False))))

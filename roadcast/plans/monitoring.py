@@ -77,7 +77,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, records that arrived behind newer ones and by how much."""
-    records = rd.deduplicate_records(RoadTables(spark, data_dir).speed_messages)
+    records = RoadTables(spark, data_dir).speed_messages.select(*rd.RECORD_KEY, "record_ts").distinct()
     return q.late_records(records)
 
 

@@ -13,6 +13,7 @@ from roadcast.plans import ingest
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
 from roadcast.sources.workspace import fresh_dir
+from roadcast.functions.timefmt import instant
 
 WINDOW_START = datetime(2026, 3, 7, 0, 0)
 WINDOW_END = datetime(2026, 3, 8, 12, 0)
@@ -43,7 +44,7 @@ def stats_for_monitors_window(spark: SparkSession, data_dir: str, start: datetim
     tables = RoadTables(spark, data_dir)
     monitors = tables.monitor_links.select("monitor_id").distinct()
     stats = store_stats(spark, data_dir).where(
-        (F.col("bucket_ts") >= F.lit(start)) & (F.col("bucket_ts") < F.lit(end)))
+        (F.col("bucket_ts") >= instant(start)) & (F.col("bucket_ts") < instant(end)))
     return join_small(stats, monitors, "monitor_id", "left_semi")
 
 

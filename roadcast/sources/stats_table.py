@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from roadcast import schemas
 from roadcast.operators.stats import STATS_COLUMNS, merge_stats
+from roadcast.functions.timefmt import instant
 
 _WITH_SOURCE = T.StructType(schemas.STATS.fields + [T.StructField("source", T.StringType())])
 
@@ -54,9 +55,9 @@ def read_window(spark: SparkSession, table_dir: str, monitors: DataFrame | None
     """
     stats = read(spark, table_dir)
     if start is not None:
-        stats = stats.where((F.col("day") >= F.to_date(F.lit(start))) & (F.col("bucket_ts") >= F.lit(start)))
+        stats = stats.where((F.col("day") >= F.to_date(instant(start))) & (F.col("bucket_ts") >= instant(start)))
     if end is not None:
-        stats = stats.where((F.col("day") <= F.to_date(F.lit(end))) & (F.col("bucket_ts") < F.lit(end)))
+        stats = stats.where((F.col("day") <= F.to_date(instant(end))) & (F.col("bucket_ts") < instant(end)))
     if monitors is not None:
         stats = stats.join(monitors.select("monitor_id").distinct(), "monitor_id", "left_semi")
     return stats
@@ -71,6 +72,6 @@ def upsert(spark: SparkSession, fresh: DataFrame, table_dir: str) -> None:
     """
     current = read(spark, table_dir, with_source=True)
     days = fresh.select("day").distinct()
-    touched = current.join(days, "day", "left_semi").select(*STATS_COLUMNS)
+    touched = current.join(days, "day", "left_semi").select(*STATS_COLUMNS, "source")
     merged = merge_stats(touched, fresh).checkpoint(eager=True)
     replace_days(merged, table_dir)
