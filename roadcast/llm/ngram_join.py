@@ -218,6 +218,8 @@ def _linked_sets(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     sets = [np.sort(x) for x in np.split(rank[where], np.cumsum([len(r) for r in raw])[:-1])]
     split = low != high
     stored, probes = np.flatnonzero(block == high), np.flatnonzero(block == low)
+    if not len(stored) or not len(probes):  # no set has a size of one of the blocks
+        return pa.table({"a": ids, "b": ids, "n_links": np.zeros(len(ids), np.int64)})
     trie = Trie([sets[i] for i in stored])
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
