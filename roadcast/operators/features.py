@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from roadcast.config import DEFAULT, RoadConfig
 from roadcast.functions.speed import speed_class
-from roadcast.operators.joins import bounded_by, join_small
 from roadcast.functions.timefmt import instant
 
 ANCHOR_KEY = ["target_id", "bucket_ts"]
@@ -58,7 +57,7 @@ def range_anchors(targets: DataFrame, start: datetime, end: datetime, bucket_sec
 
 def neighbour_series(stats: DataFrame, topology: DataFrame) -> DataFrame:
     """Each target's neighbours' stats rows: target, position, monitor, bucket, mean."""
-    return join_small(stats.select("monitor_id", "bucket_ts", "avg_speed"), topology, "monitor_id").select(
+    return stats.select("monitor_id", "bucket_ts", "avg_speed").join(topology, "monitor_id").select(
         "target_id", "position", "monitor_id", "bucket_ts", "avg_speed")
 
 
@@ -75,7 +74,7 @@ def forward_contributions(stats: DataFrame, topology: DataFrame, cfg: RoadConfig
         s = s.where(F.col("bucket_ts") >= instant(start - cfg.lags * step))
     if end is not None:
         s = s.where(F.col("bucket_ts") < instant(end))
-    linked = join_small(s, topology, "monitor_id")
+    linked = s.join(topology, "monitor_id")
     k = F.explode(F.sequence(F.lit(1), F.lit(cfg.lags))).alias("k")
     shifted = linked.select("target_id", "position", "bucket_ts", "avg_speed", k).select(
         "target_id",
@@ -93,7 +92,7 @@ def forward_contributions(stats: DataFrame, topology: DataFrame, cfg: RoadConfig
 def lookup_contributions(anchors: DataFrame, stats: DataFrame, topology: DataFrame,
                          cfg: RoadConfig = DEFAULT) -> DataFrame:
     """(target_id, bucket_ts, slot, value) fetched for each anchor's lagged buckets."""
-    wanted = join_small(anchors.select(*ANCHOR_KEY).distinct(), topology, "target_id")
+    wanted = anchors.select(*ANCHOR_KEY).distinct().join(topology, "target_id")
     k = F.explode(F.sequence(F.lit(1), F.lit(cfg.lags))).alias("k")
     needs = wanted.select("target_id", "bucket_ts", "position", "monitor_id", k).select(
         "target_id", "bucket_ts", "monitor_id",
@@ -101,10 +100,7 @@ def lookup_contributions(anchors: DataFrame, stats: DataFrame, topology: DataFra
         slot_index(F.col("k"), F.col("position"), cfg.lags, cfg.positions).alias("slot"),
     )
     s = stats.select("monitor_id", F.col("bucket_ts").alias("source_ts"), F.col("avg_speed").alias("value"))
-    # The lagged buckets asked for are usually far fewer than the stats rows:
-    # after a size check they are broadcast, so the stats are read without a
-    # shuffle; otherwise both sides shuffle on (monitor_id, source_ts).
-    return join_small(s, needs, ["monitor_id", "source_ts"]).select("target_id", "bucket_ts", "slot", "value")
+    return s.join(needs, ["monitor_id", "source_ts"]).select("target_id", "bucket_ts", "slot", "value")
 
 
 def assemble_features(anchors: DataFrame, contributions: DataFrame, cfg: RoadConfig = DEFAULT,
@@ -132,7 +128,7 @@ def assemble_features(anchors: DataFrame, contributions: DataFrame, cfg: RoadCon
 def feature_vectors(stats: DataFrame, topology: DataFrame, start: datetime, end: datetime,
                     cfg: RoadConfig = DEFAULT) -> DataFrame:
     """Feature vector of every valid target at every bucket of [start, end]."""
-    targets = bounded_by(topology, topology.select("target_id").distinct())
+    targets = topology.select("target_id").distinct()
     anchors = range_anchors(targets, start, end, cfg.bucket_seconds)
     return assemble_features(anchors, forward_contributions(stats, topology, cfg, start, end), cfg)
 
@@ -152,7 +148,7 @@ def label_rows(stats: DataFrame, targets: DataFrame, start: datetime | None = No
         s = s.where(F.col("bucket_ts") >= instant(start))
     if end is not None:
         s = s.where(F.col("bucket_ts") <= instant(end))
-    return join_small(s, targets, "target_id", "left_semi")
+    return s.join(targets, "target_id", "left_semi")
 
 
 def training_samples(stats: DataFrame, topology: DataFrame, start: datetime, end: datetime,

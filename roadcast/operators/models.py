@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import best_class, margins
-from roadcast.operators.joins import join_small
 
 
 def accuracy(n_correct, n_test):
@@ -45,11 +44,10 @@ def score(rows: DataFrame, models: DataFrame, keep_model: bool = True) -> DataFr
 
     ``rows`` has target_id and features; ``models`` one row per target with
     model_uri, weights and intercepts. Rows of targets without a model get
-    null predicted and model_uri. The model table grows with the number of
-    targets only, so it is broadcast after a size check.
+    null predicted and model_uri.
     """
     m = models.select("target_id", "model_uri", "weights", "intercepts")
-    joined = join_small(rows, m, "target_id", "left")
+    joined = rows.join(m, "target_id", "left")
     predicted = F.when(F.col("weights").isNotNull(),
                        best_class(margins(F.col("weights"), F.col("intercepts"), F.col("features"))))
     out = joined.withColumn("predicted", predicted).drop("weights", "intercepts")

@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.operators.joins import join_small
-
 
 def prefix_max_before(df: DataFrame, seq_col: str, order_col: str, value_col: str,
                       out_col: str = "prev_max", block_size: int = 100_000, levels: int = 2) -> DataFrame:
@@ -39,7 +37,7 @@ def prefix_max_before(df: DataFrame, seq_col: str, order_col: str, value_col: st
         earlier = block_max.select(seq_col, block, F.max(bmax).over(earlier_blocks).alias(prior))
     earlier_rows = Window.partitionBy(seq_col, block).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     inside = blocked.withColumn(within, F.max(value_col).over(earlier_rows))
-    joined = join_small(inside, earlier, [seq_col, block], "left")
+    joined = inside.join(earlier, [seq_col, block], "left")
     return joined.withColumn(out_col, F.greatest(prior, within)).drop(block, prior, within)
 
 

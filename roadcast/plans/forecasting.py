@@ -15,7 +15,6 @@ from roadcast.operators import requests as rq
 from roadcast.operators import stats as st
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
-from roadcast.operators.joins import bounded_by, sized
 from roadcast.plans import ingest
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
@@ -25,14 +24,14 @@ FORECAST_COLUMNS = ["target_id", "bucket_ts", "speed_class", "verdict", "model_u
 
 
 def _topology(tables: RoadTables, cfg: RoadConfig = DEFAULT) -> DataFrame:
-    """Valid neighbour lists, size-checked once for the joins of one job."""
-    return sized(tp.valid_topology(tables.monitor_links, cfg.positions))
+    """Valid neighbour lists, computed once for the joins of one job."""
+    return tp.valid_topology(tables.monitor_links, cfg.positions).persist()
 
 
 def _classified(tables: RoadTables, cfg: RoadConfig = DEFAULT,
                 topology: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     topology = _topology(tables, cfg) if topology is None else topology
-    targets = bounded_by(topology, topology.select("target_id").distinct())
+    targets = topology.select("target_id").distinct()
     return rq.classify_requests(tables.forecast_requests, targets), targets
 
 
@@ -69,7 +68,7 @@ def _forecast_requests(spark: SparkSession, data_dir: str, stats: DataFrame) ->
     topology = _topology(tables)
     classified, targets = _classified(tables, topology=topology)
     minutes = rq.request_minutes(classified, targets).select("target_id", "bucket_ts")
-    models = sized(mo.current_models(tables.model_store))
+    models = mo.current_models(tables.model_store)
     return forecast(minutes, stats, topology, models)
 
 

@@ -95,8 +95,9 @@ def batch_backfill_stats(spark: SparkSession, data_dir: str, table_dir: str | No
 def stats_upsert_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge fresh minute stats over the stored stats; the fresh row wins.
 
-    The merged table is written partitioned by day; only days that received
-    fresh rows are rewritten, so a rerun gives the same table.
+    The merged table is written partitioned by day. Stored days are added once;
+    after that only days that received fresh rows are rewritten, so a rerun
+    gives the same table.
     """
     from roadcast.operators import store as so
 
@@ -104,6 +105,6 @@ def stats_upsert_merge(spark: SparkSession, data_dir: str, table_dir: str | None
     stored = so.import_stats(tables.store_snapshot)
     fresh = minute_stats(spark, data_dir)
     table_dir = table_dir or fresh_dir(spark, "stats_merged")
-    stats_table.write_all(stored.withColumn("source", F.lit("store")), table_dir)
+    stats_table.add_days(spark, stored.withColumn("source", F.lit("store")), table_dir)
     stats_table.upsert(spark, fresh, table_dir)
     return stats_table.read(spark, table_dir, with_source=True)

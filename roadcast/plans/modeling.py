@@ -14,7 +14,6 @@ from roadcast.functions.speed import is_clear
 from roadcast.operators import fitting
 from roadcast.operators import models as mo
 from roadcast.operators import store as so
-from roadcast.operators.joins import sized
 from roadcast.plans.training import STORE_WEEK, TrainingInputs, trainable_counts
 from roadcast.sources import model_store
 from roadcast.sources.hashstore import FolderHashStore
@@ -22,6 +21,8 @@ from roadcast.sources.tables import RoadTables
 from roadcast.sources.workspace import fresh_dir
 from roadcast.functions.timefmt import instant
 
+MODEL_COLUMNS = ["target_id", "model_uri", "trained_at", "n_train", "accuracy", "weights", "intercepts"]
+
 
 def model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every candidate model passes the gate of accuracy strictly above 0.6."""
@@ -46,7 +47,7 @@ def model_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TrainingInputs]:
     inputs = TrainingInputs(spark, data_dir)
     split = inputs.split()
-    models = sized(mo.current_models(inputs.tables.model_store, inputs.cfg.min_accuracy))
+    models = mo.current_models(inputs.tables.model_store, inputs.cfg.min_accuracy)
     return mo.score(split, models), inputs
 
 
@@ -132,6 +133,12 @@ def training_report_text(spark: SparkSession, data_dir: str, report_dir: str | N
     return lines
 
 
+def _current_with_accuracy(candidates: DataFrame, min_accuracy: float) -> DataFrame:
+    current = mo.current_registry(candidates, min_accuracy).select("target_id", "model_uri", "accuracy")
+    return (candidates.dropDuplicates(["target_id", "model_uri"]).join(current, ["target_id", "model_uri"])
+            .select(*MODEL_COLUMNS))
+
+
 def train_target_models(spark: SparkSession, data_dir: str, root: str | None = None,
                         as_of: datetime = STORE_WEEK.as_of) -> DataFrame:
     """Train, evaluate and publish one model per trainable target.
@@ -139,9 +146,11 @@ def train_target_models(spark: SparkSession, data_dir: str, root: str | None = N
     Validates the neighbour lists (only valid targets are trained), fits on
     the training split, scores the test split, publishes models whose accuracy
     is strictly above the gate: the weights are saved under a version first,
-    then a registry row is appended and the store's model pointer is set.
-    Targets whose new model fails keep their current model. The training
-    report is written beside the models.
+    then they are registered and the store's model pointers are set. Targets
+    without a new model keep their current one: from an earlier run in the same
+    root, or else from the model table, whose model is then saved and registered
+    with this version. A rerun replaces its own version. The training report is
+    written beside the models.
     """
     inputs = TrainingInputs(spark, data_dir)
     cfg = inputs.cfg
@@ -159,13 +168,19 @@ def train_target_models(spark: SparkSession, data_dir: str, root: str | None = N
                .withColumn("published", F.coalesce(F.col("accuracy") > F.lit(cfg.min_accuracy), F.lit(False))))
     uri = F.concat(F.lit(model_store.models_dir(root) + "/"), F.col("target_id"), F.lit("_" + version))
     results = results.withColumn("model_uri", F.when(F.col("published"), uri)).persist()
-    published = results.where("published").join(fitted.drop("n_train"), "target_id")
-    model_store.save_models(published, model_store.models_dir(root), version)
-    model_store.register(spark, published.select("target_id", "trained_at", "model_uri", "accuracy"),
-                         model_store.registry_dir(root))
-    FolderHashStore(os.path.join(root, "hash_store")).write(so.pointer_entries(published))
+    published = results.where("published").join(fitted.drop("n_train"), "target_id").select(*MODEL_COLUMNS)
+    registry = model_store.read_registry(spark, model_store.registry_dir(root))
+    replaced = published.select("target_id").unionByName(
+        registry.where(F.col("version") != version).select("target_id"))
+    earlier = _current_with_accuracy(inputs.tables.model_store, cfg.min_accuracy)
+    current = published.unionByName(earlier.join(replaced, "target_id", "left_anti")).checkpoint(eager=True)
+    model_store.save_models(current, model_store.models_dir(root), version)
+    model_store.register(current, model_store.registry_dir(root), version)
+    FolderHashStore(os.path.join(root, "hash_store")).write(so.pointer_entries(current))
     accuracies = results.select("target_id", "accuracy")
     write_report(report_lines(split.select("target_id", "bucket_ts", "label", "features"), accuracies),
                  os.path.join(root, "report"))
+    split.unpersist()
+    fitted.unpersist()
     return results.select("target_id", "trained_at", "n_train", "n_test", "n_correct", "accuracy", "published",
                       "model_uri")

@@ -10,7 +10,6 @@ from roadcast.operators import quality as q
 from roadcast.operators import readings as rd
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
-from roadcast.operators.joins import sized
 from roadcast.plans import ingest
 from roadcast.sources.tables import RoadTables
 
@@ -100,7 +99,7 @@ def lagged_neighbour_correlation(spark: SparkSession, data_dir: str, max_lag: in
     """Correlation of each target's speed with each neighbour's speed L minutes earlier."""
     tables = RoadTables(spark, data_dir)
     stats = so.import_stats(tables.store_snapshot)
-    topology = sized(tp.valid_topology(tables.monitor_links))
+    topology = tp.valid_topology(tables.monitor_links).persist()
     series = fe.neighbour_series(stats, topology)
     lagged = series.select("target_id", "position",
                            F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_minutes"),

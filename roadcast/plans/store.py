@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.operators import store as so
-from roadcast.operators.joins import join_small
 from roadcast.plans import ingest
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
@@ -45,7 +44,7 @@ def stats_for_monitors_window(spark: SparkSession, data_dir: str, start: datetim
     monitors = tables.monitor_links.select("monitor_id").distinct()
     stats = store_stats(spark, data_dir).where(
         (F.col("bucket_ts") >= instant(start)) & (F.col("bucket_ts") < instant(end)))
-    return join_small(stats, monitors, "monitor_id", "left_semi")
+    return stats.join(monitors, "monitor_id", "left_semi")
 
 
 def export_stats_to_store(spark: SparkSession, data_dir: str, store: FolderHashStore | None = None) -> DataFrame:

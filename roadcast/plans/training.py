@@ -21,7 +21,6 @@ from roadcast.operators import fitting
 from roadcast.operators import readings as rd
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
-from roadcast.operators.joins import bounded_by, sized
 from roadcast.sources.tables import RoadTables
 
 STORE_WEEK_AS_OF = datetime(2026, 3, 8, 23, 59)
@@ -52,14 +51,14 @@ class TrainingInputs:
 
     @property
     def topology(self) -> DataFrame:
-        """Valid neighbour lists, computed once per job and size-checked for broadcasting."""
+        """Valid neighbour lists, computed once per job."""
         if self._topology is None:
-            self._topology = sized(tp.valid_topology(self.tables.monitor_links, self.cfg.positions))
+            self._topology = tp.valid_topology(self.tables.monitor_links, self.cfg.positions).persist()
         return self._topology
 
     @property
     def targets(self) -> DataFrame:
-        return bounded_by(self.topology, self.topology.select("target_id").distinct())
+        return self.topology.select("target_id").distinct()
 
     @property
     def stats(self) -> DataFrame:

@@ -1,29 +1,23 @@
 """Writing (hash_key, field, value) entries to an external hash store.
 
-Entries are written from the executors with one client per partition, as a
-key-value store expects: no row passes through the Spark driver. A later
-write of the same key and field replaces the earlier one, so replaying a
-batch leaves the same content.
-
-Two clients are provided:
-
-* ``redis_client_factory``: a Redis hash store (needs the ``redis`` package).
-* ``FolderHashStore``: an append-only folder of JSON-lines files on shared
-  storage, read back with last-write-wins. It stands in for the store where
-  no store server is available, for example in tests and local runs.
+A later write of the same key and field replaces the earlier one, so replaying
+a batch leaves the same content. No row passes through the Spark driver.
+
+* ``write_hashes`` writes to a key-value server from the executors, with one
+  client per partition; ``redis_client_factory`` makes Redis clients (needs the
+  ``redis`` package).
+* ``FolderHashStore`` keeps the entries in a folder on any storage that Spark
+  can write. It stands in for the server where none is available.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import uuid
 from typing import Callable, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from roadcast.sources.workspace import read_written
 
 
 class HashClient(Protocol):
@@ -72,55 +66,28 @@ def redis_client_factory(host: str = "localhost", port: int = 6379, db: int = 1)
     return make
 
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("hash_key", T.StringType()),
-    T.StructField("field", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("written_ns", T.LongType()),
-    T.StructField("writer", T.StringType()),
-    T.StructField("seq", T.LongType()),
-])
-
-
-def local_path(path: str) -> str:
-    """A folder path for Python file access: a ``file:`` URI becomes a plain path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-class _FolderClient:
-    def __init__(self, folder: str):
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
-        self.writer = uuid.uuid4().hex
-        self.path = os.path.join(folder, f"{self.writer}.jsonl")
-        self.handle = open(self.path + ".tmp", "w", encoding="utf-8")
-        self.seq = 0
-
-    def hset(self, key, field, value):
-        self.seq += 1
-        self.handle.write(json.dumps({"hash_key": key, "field": field, "value": value,
-                                      "written_ns": time.time_ns(), "writer": self.writer,
-                                      "seq": self.seq}, ensure_ascii=False) + "\n")
-
-    def close(self):
-        self.handle.close()
-        os.replace(self.path + ".tmp", self.path)
-
-
 class FolderHashStore:
-    """Append-only hash store in a shared folder; reads resolve last write wins."""
+    """Hash store in a folder of numbered writes; reads take each field from the write with the highest number."""
+
+    LOG = "hash_key string, field string, value string, write long"
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def client_factory(self) -> Callable[[], HashClient]:
-        folder = self.folder
-        return lambda: _FolderClient(folder)
+    def _log(self, spark: SparkSession) -> DataFrame:
+        return read_written(spark, self.LOG, self.folder)
+
+    def write(self, entries: DataFrame, number: int | None = None) -> None:
+        """Add entries as write ``number``, by default the one after the last.
 
-    def write(self, entries: DataFrame) -> None:
-        write_hashes(entries, self.client_factory())
+        Streams pass their batch id: a replayed batch then repeats its own
+        entries and never overrides a later one. Clocks play no part.
+        """
+        if number is None:
+            last = self._log(entries.sparkSession).agg(F.max("write")).first()[0]
+            number = 0 if last is None else last + 1
+        entries.select("hash_key", "field", "value").write.mode("append").parquet(f"{self.folder}/write={number}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.schema(_LOG_SCHEMA).option("pathGlobFilter", "*.jsonl").json(self.folder)
-        order = F.struct("written_ns", "writer", "seq")
-        return log.groupBy("hash_key", "field").agg(F.max_by("value", order).alias("value"))
+        """The current value of every key and field; no rows if nothing was written."""
+        return self._log(spark).groupBy("hash_key", "field").agg(F.max_by("value", F.struct("write", "value")).alias("value"))

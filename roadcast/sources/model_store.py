@@ -2,11 +2,11 @@
 
 Models are saved as rows of a parquet table partitioned by ``version``
 (``yyyyMMddHHmmss`` of the training run), one row per target with its
-weights. The registry is an append-only table of (target_id, trained_at,
-model_uri, accuracy, registered_at); a target's current model is its most
-recently registered one, as an overwritten pointer would be. A registry row
-is appended only after its model has been written, so a pointer never names
-a model that does not exist.
+weights. The registry holds (target_id, trained_at, model_uri, accuracy,
+registered_at), partitioned alike; a target's current model is its most
+recently registered one, as an overwritten pointer would be. A model is
+registered only after it has been written, so a pointer never names a model
+that does not exist.
 """
 
 from __future__ import annotations
@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadcast.sources.workspace import read_written
+
 REGISTRY = T.StructType([
     T.StructField("target_id", T.StringType()),
     T.StructField("trained_at", T.TimestampType()),
     T.StructField("model_uri", T.StringType()),
     T.StructField("accuracy", T.DoubleType()),
     T.StructField("registered_at", T.TimestampType()),
+    T.StructField("version", T.StringType()),
 ])
 
 
@@ -35,25 +38,29 @@ def registry_dir(root: str) -> str:
 
 
 def save_models(models: DataFrame, directory: str, version: str) -> None:
-    """Append models (target_id, model_uri, trained_at, weights, intercepts, ...) under a version."""
-    (models.select("target_id", "model_uri", "trained_at", "n_train", "weights", "intercepts")
-     .withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version").parquet(directory))
+    """Save models (target_id, model_uri, trained_at, weights, intercepts, ...) as a version; a rerun replaces its own."""
+    _save_version(models.select("target_id", "model_uri", "trained_at", "n_train", "weights", "intercepts"),
+                  directory, version)
+
+
+def _save_version(rows: DataFrame, directory: str, version: str) -> None:
+    (rows.withColumn("version", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(directory))
 
 
 def load_models(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.parquet(directory)
 
 
-def register(spark: SparkSession, rows: DataFrame, directory: str) -> None:
-    """Append registry rows (target_id, trained_at, model_uri, accuracy)."""
-    (rows.select("target_id", "trained_at", "model_uri", F.col("accuracy").cast("double"),
-                 F.current_timestamp().alias("registered_at"))
-     .write.mode("append").parquet(directory))
+def register(rows: DataFrame, directory: str, version: str) -> None:
+    """Register the models (target_id, trained_at, model_uri, accuracy) of a version."""
+    _save_version(rows.select("target_id", "trained_at", "model_uri", F.col("accuracy").cast("double"),
+                              F.current_timestamp().alias("registered_at")), directory, version)
 
 
 def read_registry(spark: SparkSession, directory: str) -> DataFrame:
-    return spark.read.schema(REGISTRY).parquet(directory)
+    """All registered models with the version that registered them; no rows before the first."""
+    return read_written(spark, REGISTRY, directory)
 
 
 def current_pointers(registry: DataFrame) -> DataFrame:
@@ -69,16 +76,3 @@ def load_current_models(spark: SparkSession, models_directory: str, registry_dir
     """Weights of each target's currently registered model (target_id, model_uri, weights, ...)."""
     current = current_pointers(read_registry(spark, registry_directory)).select("target_id", "model_uri")
     return load_models(spark, models_directory).join(current, ["target_id", "model_uri"], "left_semi")
-
-
-def current_after_registration(earlier: DataFrame, registry: DataFrame) -> DataFrame:
-    """Current model per target once the registry rows have been appended.
-
-    ``earlier`` is the current model per target before (target_id, model_uri,
-    trained_at, accuracy); a target with a newly registered model takes it,
-    whatever its training time, and the others keep their earlier model.
-    """
-    fresh = current_pointers(registry).select("target_id", "model_uri", "trained_at", "accuracy")
-    kept = earlier.select("target_id", "model_uri", "trained_at", "accuracy").join(
-        fresh.select("target_id"), "target_id", "left_anti")
-    return fresh.unionByName(kept)

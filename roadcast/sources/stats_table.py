@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from roadcast import schemas
 from roadcast.operators.stats import STATS_COLUMNS, merge_stats
 from roadcast.functions.timefmt import instant
+from roadcast.sources.workspace import read_written
 
 _WITH_SOURCE = T.StructType(schemas.STATS.fields + [T.StructField("source", T.StringType())])
 
@@ -25,19 +26,19 @@ def _writer(df: DataFrame):
             .partitionBy("day"))
 
 
-def replace_days(stats: DataFrame, table_dir: str, files_per_day: int = 16) -> None:
+def replace_days(stats: DataFrame, table_dir: str) -> None:
     """Write stats, replacing exactly the days present in ``stats``.
 
-    Rows are spread over ``files_per_day`` hash buckets of monitor_id within
-    each day, so a day is written by that many tasks in parallel instead of
-    by one, and each day folder gets a bounded number of files.
+    Rows are gathered by day; Spark splits large days over several tasks and
+    joins small ones by their size in bytes, so files stay near one size.
     """
-    spread = F.pmod(F.xxhash64("monitor_id"), F.lit(files_per_day))
-    _writer(stats.repartition("day", spread)).parquet(table_dir)
+    _writer(stats.hint("rebalance", "day")).parquet(table_dir)
 
 
-def write_all(stats: DataFrame, table_dir: str) -> None:
-    replace_days(stats, table_dir)
+def add_days(spark: SparkSession, stats: DataFrame, table_dir: str) -> None:
+    """Write the days of ``stats`` that the table does not hold yet and leave the others alone."""
+    held = read_written(spark, _WITH_SOURCE, table_dir).select("day").distinct()
+    replace_days(stats.join(held, "day", "left_anti").select(stats.columns).checkpoint(eager=True), table_dir)
 
 
 def read(spark: SparkSession, table_dir: str, with_source: bool = False) -> DataFrame:

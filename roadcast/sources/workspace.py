@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_MASTERS = ("local",)
 
@@ -43,6 +44,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "roadcast", name, uuid.uuid4().hex)
 
 
+def read_written(spark: SparkSession, schema, path: str) -> DataFrame:
+    """The parquet table in a folder that jobs write to; no rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def cut_lineage(df):
     """Materialise a frame in the shared checkpoint folder and return it.
 

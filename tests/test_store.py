@@ -1,5 +1,9 @@
+import os
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from roadcast.operators import stats as st
 from roadcast.operators import store as so
 from roadcast.sources.hashstore import FolderHashStore
@@ -56,6 +60,46 @@ def test_folder_store_last_write_wins(spark, scratch):
     assert {tuple(r) for r in store.read(spark).collect()} == {("k", "f", "3"), ("k", "g", "2")}
 
 
+def test_folder_store_orders_writes_by_number_and_may_be_empty(spark, scratch):
+    store = FolderHashStore(scratch + "/store")
+    assert store.read(spark).count() == 0
+    entry = lambda value: spark.createDataFrame([("k", "f", value)], SNAPSHOT)
+    store.write(entry("later"), 7)
+    store.write(entry("earlier"), 3)
+    store.write(entry("earlier"), 3)
+    assert [r.value for r in store.read(spark).collect()] == ["later"]
+    store.write(entry("last").where("false"))
+    assert [r.value for r in store.read(spark).collect()] == ["later"]
+
+
+def test_folder_store_refuses_storage_it_cannot_write(spark):
+    with pytest.raises(Exception, match="nosuch"):
+        FolderHashStore("nosuch://host/store").write(spark.createDataFrame([("k", "f", "1")], SNAPSHOT), 1)
+    assert not os.path.exists("nosuch:")
+
+
+def test_untouched_days_keep_their_files(spark, scratch):
+    from roadcast.sources import stats_table
+
+    def frame(rows, source):
+        return st.with_stats_columns(spark.createDataFrame(
+            rows, "monitor_id string, bucket_ts timestamp, speed_sum long, vehicle_count long")).withColumn(
+            "source", F.lit(source))
+
+    table = scratch + "/stats"
+    stored = frame([("a", datetime(2026, 3, d, 1, 0), 10, 1) for d in (7, 8)], "store")
+    stats_table.add_days(spark, stored, table)
+    files = lambda day: sorted(os.listdir(f"{table}/day=2026-03-0{day}"))
+    before = files(7), files(8)
+    fresh = frame([("a", datetime(2026, 3, 8, 1, 0), 30, 1)], "topic").drop("source")
+    for _ in range(2):
+        stats_table.add_days(spark, stored, table)
+        stats_table.upsert(spark, fresh, table)
+    assert files(7) == before[0] and files(8) != before[1]
+    rows = {(r.bucket_ts.day, r.speed_sum, r.source) for r in stats_table.read(spark, table, with_source=True).collect()}
+    assert rows == {(7, 10, "store"), (8, 30, "topic")}
+
+
 def test_overwrite_entries(spark):
     base = spark.createDataFrame([("2019-05-29 10:29", "0005", "3"), ("2019-05-29 10:29", "0015", "2.0")], SNAPSHOT)
     writes = spark.createDataFrame([("2019-05-29 10:29", "0005", "4.0")], SNAPSHOT)

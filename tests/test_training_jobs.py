@@ -70,18 +70,9 @@ def test_training_run_publishes_saved_models(spark, sf001, scratch):
     for r in out:
         assert r.published == (r.accuracy is not None and r.accuracy > 0.6)
         assert (r.model_uri is not None) == r.published
-    published = [r for r in out if r.published]
-    if published:
-        saved = model_store.load_models(spark, model_store.models_dir(scratch)).select("model_uri").collect()
-        assert {r.model_uri for r in published} == {r.model_uri for r in saved}
-        reg = model_store.current_pointers(model_store.read_registry(spark, model_store.registry_dir(scratch)))
-        assert {r.target_id: r.model_uri for r in reg.collect()} == {r.target_id: r.model_uri for r in published}
+    current = {r.target_id: r.model_uri for r in modeling.current_model_registry(spark, sf001).collect()}
+    current |= {r.target_id: r.model_uri for r in out if r.published}
+    saved = model_store.load_current_models(spark, model_store.models_dir(scratch), model_store.registry_dir(scratch))
+    assert sorted((r.target_id, r.model_uri) for r in saved.collect()) == sorted(current.items())
     report_files = glob.glob(os.path.join(scratch, "report", "target_id=*", "*.txt"))
     assert len(report_files) == len(out)
-    earlier = modeling.current_model_registry(spark, sf001)
-    registry = model_store.read_registry(spark, model_store.registry_dir(scratch)) if published else \
-        spark.createDataFrame([], model_store.REGISTRY)
-    after = {r.target_id: r.model_uri for r in model_store.current_after_registration(earlier, registry).collect()}
-    before = {r.target_id: r.model_uri for r in earlier.collect()}
-    for r in out:
-        assert after.get(r.target_id) == (r.model_uri if r.published else before.get(r.target_id))

@@ -33,28 +33,32 @@ def _learnable_folder(folder):
     _write(folder, "store_snapshot", {"hash_key": keys, "field": fields, "value": values})
     _write(folder, "monitor_links", {"target_id": ["0005"] * 5, "position": list(range(5)),
                                      "monitor_id": [f"000{3 + p}" for p in range(5)]})
-    _write(folder, "model_store", {f.name: [] for f in schemas.MODEL_STORE.fields})
+    _write(folder, "model_store", {
+        "model_uri": ["store://0009_1", "store://0009_2"], "target_id": ["0009"] * 2,
+        "trained_at": [datetime(2026, 3, 4), datetime(2026, 3, 5)], "n_train": [9, 9], "n_test": [10, 10],
+        "n_correct": [9, 1], "weights": [[[0.0] * 15] * 7] * 2, "intercepts": [[0.0] * 7] * 2})
     _write(folder, "speed_messages", {f.name: [] for f in schemas.SPEED_MESSAGES.fields})
     _write(folder, "forecast_requests", {f.name: [] for f in schemas.FORECAST_REQUESTS.fields})
 
 
-def test_learnable_target_is_published(spark, scratch):
+def test_new_models_are_published_and_others_keep_theirs(spark, scratch):
     data = os.path.join(scratch, "data")
     os.makedirs(data)
     _learnable_folder(data)
     root = os.path.join(scratch, "run")
+    modeling.train_target_models(spark, data, root=root)
     out = modeling.train_target_models(spark, data, root=root).collect()
     assert len(out) == 1
     r = out[0]
     assert r.target_id == "0005" and r.n_train + r.n_test == 600
     assert r.accuracy > 0.9 and r.published and r.model_uri.endswith("0005_20260308235900")
     saved = model_store.load_current_models(spark, model_store.models_dir(root), model_store.registry_dir(root)).collect()
-    assert [(m.target_id, m.model_uri) for m in saved] == [("0005", r.model_uri)]
+    assert sorted((m.target_id, m.model_uri) for m in saved) == [("0005", r.model_uri), ("0009", "store://0009_1")]
     assert len(saved[0].weights) == 7 and len(saved[0].weights[0]) == 15
     from roadcast.sources.hashstore import FolderHashStore
 
     pointers = FolderHashStore(os.path.join(root, "hash_store")).read(spark).collect()
-    assert [tuple(p) for p in pointers] == [("model", "0005", r.model_uri)]
+    assert sorted(tuple(p) for p in pointers) == [("model", "0005", r.model_uri), ("model", "0009", "store://0009_1")]
     report = os.path.join(root, "report", "target_id=0005")
     lines = open([os.path.join(report, f) for f in os.listdir(report) if f.endswith(".txt")][0]).read().splitlines()
     assert len(lines) == 601
