@@ -9,6 +9,7 @@ nearly all information about it. Such words are generalised or removed as well.
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -21,8 +22,11 @@ from roadcast.llm.text import read_table, written
 from roadcast.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is found from its @, and a network address only from the first digit of a number, so that long
+# runs of letters or digits are read once.
+NAME = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]{3,}")
@@ -41,8 +45,15 @@ def _passes_luhn(digits: str) -> bool:
 def identifiers(text: str) -> list[tuple[str, int, int, str]]:
     """kind, start, end and normalised value of each direct identifier, by start and then kind."""
     found = []
-    if "@" in text:
-        found += [("email", m.start(), m.end(), m[0].lower()) for m in EMAIL.finditer(text)]
+    free = 0  # where the next address may begin
+    for m in DOMAIN.finditer(text):
+        before = text[free:m.start()]
+        name = len(before) - len(before.rstrip(NAME))
+        if name:
+            found.append(("email", m.start() - name, m.end(), text[m.start() - name:m.end()].lower()))
+            free = m.end()
+        else:
+            free = m.start() + 1
     for m in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append(("ip", m.start(), m.end(), m[0]))

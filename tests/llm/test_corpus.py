@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -166,6 +167,19 @@ def test_identifiers_and_a_word_that_reveals_one(spark):
     assert "Zanzibert" not in text[0] and "[EMAIL]" in text[0] and text[7] == rows[7][1] and text[60] is None
 
 
+def test_addresses_equal_plain_patterns_and_long_runs_are_quick():
+    r = random.Random(11)
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    for _ in range(20000):
+        text = "".join(r.choice("a1..@@-_ 2") for _ in range(r.randint(1, 25)))
+        found = [f[:3] for f in sanitise.identifiers(text)]
+        for kind, pattern in patterns.items():
+            plain = [(kind, m.start(), m.end()) for m in re.finditer(pattern, text)
+                     if kind == "email" or all(int(part) <= 255 for part in m[0].split("."))]
+            assert [f for f in found if f[0] == kind] == plain, text
+    assert [f[0] for f in sanitise.identifiers("a" * 10**6 + " " + "1" * 10**6 + " x@y.org")] == ["email"]
+
+
 def test_licence_lines_are_found_and_others_left(spark):
     rows = [(1, "Some words here.\nReleased under the MIT License.", "s"), (2, "The license of the driver.", "s"),
             (3, None, "s"), (4, "Licensed under the Apache License, Version 2.0.", "s")]
