@@ -151,8 +151,8 @@ def label_rows(stats: DataFrame, targets: DataFrame, start: datetime | None = No
     return s.join(targets, "target_id", "left_semi")
 
 
-def training_samples(stats: DataFrame, topology: DataFrame, start: datetime, end: datetime,
-                     cfg: RoadConfig = DEFAULT) -> DataFrame:
+def training_samples(stats: DataFrame, topology: DataFrame, start: datetime | None = None,
+                     end: datetime | None = None, cfg: RoadConfig = DEFAULT) -> DataFrame:
     """Labelled feature vectors: anchors in [start, end] where the target has its own row.
 
     The label is the speed class of the target's own mean speed at the anchor.

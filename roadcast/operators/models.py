@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadcast.config import DEFAULT, RoadConfig
 from roadcast.functions.scoring import best_class, margins
+from roadcast.functions.speed import speed_class
 
 
 def accuracy(n_correct, n_test):
@@ -62,6 +64,32 @@ def evaluate(scored: DataFrame) -> DataFrame:
             .withColumn("accuracy", accuracy(F.col("n_correct"), F.col("n_test"))))
 
 
+def in_service_skill(samples: DataFrame, stats: DataFrame, candidates: DataFrame, min_accuracy: float = 0.6,
+                     cfg: RoadConfig = DEFAULT) -> DataFrame:
+    """Per model, its hits while in service beside those of assuming that the speed class stays as it is.
+
+    An accepted model serves from its training until that of the target's next
+    one. Scored are the samples whose target has a stats row one bucket earlier.
+    """
+    follows = F.lead("trained_at").over(Window.partitionBy("target_id").orderBy("trained_at", "model_uri"))
+    accepted = gate(candidates, min_accuracy).where("accepted").select("target_id", "model_uri", "trained_at")
+    service = (accepted.withColumn("until", follows)
+               .join(candidates.select("model_uri", "weights", "intercepts"), "model_uri"))
+    before = stats.select(F.col("monitor_id").alias("target_id"),
+                          (F.col("bucket_ts") + F.make_dt_interval(secs=F.lit(cfg.bucket_seconds))).alias("bucket_ts"),
+                          speed_class(F.col("avg_speed"), cfg.class_width, cfg.num_classes).alias("unchanged"))
+    scored = (samples.join(before, ["target_id", "bucket_ts"]).join(service, "target_id")
+              .where((F.col("bucket_ts") >= F.col("trained_at"))
+                     & (F.col("until").isNull() | (F.col("bucket_ts") < F.col("until"))))
+              .withColumn("predicted", best_class(margins(F.col("weights"), F.col("intercepts"), F.col("features")))))
+    return (scored.groupBy("target_id", "model_uri")
+            .agg(F.count(F.lit(1)).alias("n_scored"), F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),
+                 F.count_if(F.col("unchanged") == F.col("label")).alias("n_unchanged"))
+            .withColumn("accuracy", accuracy(F.col("n_correct"), F.col("n_scored")))
+            .withColumn("baseline_accuracy", accuracy(F.col("n_unchanged"), F.col("n_scored")))
+            .withColumn("better", F.col("n_correct") > F.col("n_unchanged")))
+
+
 def model_history(candidates: DataFrame, min_accuracy: float = 0.6) -> DataFrame:
     """Every training run with run number, gate result, previous accuracy and current flag."""
     g = gate(candidates, min_accuracy)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import sys
 import unicodedata
 
@@ -89,44 +91,43 @@ def daily_class_minutes(stats: DataFrame, class_width: float = 10.0, num_classes
     return counts.withColumn("share", F.col("minutes") / F.sum("minutes").over(per_day))
 
 
-def congestion_episodes(stats: DataFrame, bucket_seconds: int = 60, class_width: float = 10.0,
-                        num_classes: int = 7, clear_above: int = 3) -> DataFrame:
-    """Maximal runs of congested buckets one bucket apart, per monitor.
+def bucket_runs(rows: DataFrame, measures: dict[str, Callable], bucket_seconds: int = 60) -> DataFrame:
+    """Maximal runs of consecutive buckets per monitor: start_ts, end_ts, n_minutes and the measures.
 
-    Gaps and islands inside each (monitor, day): consecutive congested
-    buckets share (bucket number - row number), so every window holds at most
-    one day of one monitor. Only islands that touch midnight can continue
-    into the next day; those (at most two per monitor and day) are chained
-    in a second, small window, and the runs are summed per chain.
+    ``rows`` has one row per monitor and bucket; ``measures`` maps its columns
+    to the aggregate that sums up a run (``F.sum``, ``F.min``). Runs are found
+    inside each (monitor, day), so no window holds more than one day. Runs that
+    touch midnight are then chained in a second, small window.
     """
     per_day = MINUTES_PER_DAY * 60 // bucket_seconds
-    cls = speed_class(F.col("avg_speed"), class_width, num_classes)
     n = F.floor(F.unix_seconds("bucket_ts") / F.lit(bucket_seconds)).cast("long")
-    congested = stats.where(cls <= clear_above).select(
-        "monitor_id", n.alias("_n"), F.floor(n / per_day).alias("_day"), "vehicle_count", "avg_speed")
+    numbered = rows.select("monitor_id", n.alias("_n"), F.floor(n / per_day).alias("_day"), *measures)
+    summed = [total(name).alias(name) for name, total in measures.items()]
     w = Window.partitionBy("monitor_id", "_day").orderBy("_n")
-    islands = (congested.withColumn("_island", F.col("_n") - F.row_number().over(w))
+    islands = (numbered.withColumn("_island", F.col("_n") - F.row_number().over(w))
                .groupBy("monitor_id", "_day", "_island")
-               .agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"),
-                    F.count(F.lit(1)).alias("n_minutes"), F.sum("vehicle_count").alias("vehicles"),
-                    F.min("avg_speed").alias("min_avg_speed")))
+               .agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"), *summed))
     touches = (F.pmod(F.col("_first"), F.lit(per_day)) == 0) | (F.pmod(F.col("_last"), F.lit(per_day)) == per_day - 1)
-    inner = islands.where(~touches)
-    edge = islands.where(touches)
     chain = Window.partitionBy("monitor_id").orderBy("_first")
     starts = F.coalesce(F.lag("_last").over(chain) != F.col("_first") - 1, F.lit(True))
-    chained = (edge.withColumn("_new", F.when(starts, 1).otherwise(0))
+    chained = (islands.where(touches).withColumn("_new", F.when(starts, 1).otherwise(0))
                .withColumn("_chain", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
                .groupBy("monitor_id", "_chain")
-               .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-                    F.sum("n_minutes").alias("n_minutes"), F.sum("vehicles").alias("vehicles"),
-                    F.min("min_avg_speed").alias("min_avg_speed")))
-    cols = ["monitor_id", "_first", "_last", "n_minutes", "vehicles", "min_avg_speed"]
-    runs = inner.select(*cols).unionByName(chained.select(*cols))
+               .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), *summed))
+    cols = ["monitor_id", "_first", "_last", *measures]
+    runs = islands.where(~touches).select(*cols).unionByName(chained.select(*cols))
     return runs.select("monitor_id",
                        F.timestamp_seconds(F.col("_first") * bucket_seconds).alias("start_ts"),
                        F.timestamp_seconds(F.col("_last") * bucket_seconds).alias("end_ts"),
-                       F.col("n_minutes").cast("long"), F.col("vehicles").cast("long"), "min_avg_speed")
+                       (F.col("_last") - F.col("_first") + 1).alias("n_minutes"), *measures)
+
+
+def congestion_episodes(stats: DataFrame, bucket_seconds: int = 60, class_width: float = 10.0,
+                        num_classes: int = 7, clear_above: int = 3) -> DataFrame:
+    """Maximal runs of consecutive congested buckets per monitor."""
+    congested = stats.where(speed_class(F.col("avg_speed"), class_width, num_classes) <= clear_above)
+    return bucket_runs(congested, {"vehicle_count": F.sum, "avg_speed": F.min}, bucket_seconds).withColumnsRenamed(
+        {"vehicle_count": "vehicles", "avg_speed": "min_avg_speed"})
 
 
 def silent_gaps(readings: DataFrame, min_silent: int = 10, bucket_seconds: int = 60) -> DataFrame:

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from roadcast.config import DEFAULT
 from roadcast.functions import numfmt
 from roadcast.functions.speed import is_clear
+from roadcast.operators import features as fe
 from roadcast.operators import fitting
 from roadcast.operators import models as mo
 from roadcast.operators import store as so
+from roadcast.operators import topology as tp
+from roadcast.plans import ingest
 from roadcast.plans.training import STORE_WEEK, TrainingInputs, trainable_counts
 from roadcast.sources import model_store
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
-from roadcast.sources.workspace import fresh_dir
+from roadcast.sources.workspace import fresh_dir, written
 from roadcast.functions.timefmt import instant
 
 MODEL_COLUMNS = ["target_id", "model_uri", "trained_at", "n_train", "accuracy", "weights", "intercepts"]
@@ -44,6 +47,25 @@ def model_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.weight_drift(RoadTables(spark, data_dir).model_store)
 
 
+def in_service_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model, while in service, forecast the topic's traffic better than assuming no change."""
+    tables = RoadTables(spark, data_dir)
+    stats = written(ingest.minute_stats(spark, data_dir), "minute-stats")
+    samples = fe.training_samples(stats, tp.valid_topology(tables.monitor_links))
+    return mo.in_service_skill(samples, stats, tables.model_store, DEFAULT.min_accuracy)
+
+
+def publish_model_pointers(spark: SparkSession, data_dir: str, store: FolderHashStore | None = None) -> DataFrame:
+    """The store's model pointers after writing every current model's location over the dump's."""
+    tables = RoadTables(spark, data_dir)
+    store = store or FolderHashStore(fresh_dir(spark, "model_pointers"))
+    store.write(tables.store_snapshot.where("hash_key = 'model' AND field <> '' AND value <> ''").distinct())
+    registry = mo.current_registry(tables.model_store, DEFAULT.min_accuracy)
+    store.write(registry.select(F.lit("model").alias("hash_key"), F.col("target_id").alias("field"),
+                                F.col("model_uri").alias("value")))
+    return store.read(spark)
+
+
 def _scored_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TrainingInputs]:
     inputs = TrainingInputs(spark, data_dir)
     split = inputs.split()

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.operators import features as fe
+from roadcast.operators import incidents
 from roadcast.operators import quality as q
 from roadcast.operators import readings as rd
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
 from roadcast.plans import ingest
 from roadcast.sources.tables import RoadTables
+from roadcast.sources.workspace import written
 
 
 def monitor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,19 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.congestion_episodes(ingest.minute_stats(spark, data_dir))
 
 
+def network_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion episodes of neighbouring monitors joined into jams: where each began and how far it spread."""
+    topology = tp.valid_topology(RoadTables(spark, data_dir).monitor_links)
+    episodes = written(congestion_episodes(spark, data_dir), "congestion-episodes")
+    return incidents.network_jams(episodes, topology)
+
+
+def unusual_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a monitor's traffic was far slower than the stored days show for that hour."""
+    history = so.import_stats(RoadTables(spark, data_dir).store_snapshot)
+    return incidents.unusual_slowdowns(ingest.minute_stats(spark, data_dir), history)
+
+
 def silent_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of ten or more minutes without any reading, per monitor."""
     return q.silent_gaps(ingest.readings(spark, data_dir), 10)
