@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadcast.llm.text import fold_case, read_table, written
+from roadcast.llm.text import fold_case, read_table
+from roadcast.sources.workspace import written
 
 SUPPORT = 0.002
 

@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.text import bind, fold_case, read_table, words, written
+from roadcast.llm.text import bind, fold_case, read_table, words
+from roadcast.sources.workspace import written
 
 # Notices by which authors put a work under a licence, in the licences' own wording.
 NOTICES = {

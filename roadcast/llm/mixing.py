@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadcast.llm.text import read_table, words, written
+from roadcast.llm.text import read_table, words
+from roadcast.sources.workspace import written
 
 MOST_PASSES = 3
 TILT = 0.5

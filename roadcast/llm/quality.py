@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.text import bind, read_table, words, written
+from roadcast.llm.text import bind, read_table, words
+from roadcast.sources.workspace import written
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50

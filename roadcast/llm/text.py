@@ -11,8 +11,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.sources.workspace import fresh_dir
-
 SPACES = "\t\n\x0b\x0c\r"
 
 
@@ -20,13 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The frame written to the shared work folder and read back: later steps neither repeat its work nor lose it."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """The text's words in order; none for a null text."""
     spaced = F.coalesce(text, F.lit(""))
