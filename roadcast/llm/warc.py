@@ -27,6 +27,7 @@ from roadcast.sources.workspace import fresh_dir, written
 LEAST_REVISIT = 1000
 ARCHIVE_BYTES = 1 << 28
 CHUNK = 1 << 20
+MOST_TASKS = 20_000
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("path string, offset long, bytes long, problem string, record_type string, record_id string, url string, "
@@ -212,10 +213,12 @@ def read_archives(paths: DataFrame) -> DataFrame:
 
     Rows with a ``problem`` are gaps: path, offset and bytes tell where they
     lie. All others are records that passed every check. Archives may be
-    compressed by record, as a whole, or not at all.
+    compressed by record, as a whole, or not at all. Each archive is a task of
+    its own; beyond 20,000 archives a task reads several.
     """
     ship_package(paths.sparkSession)
-    return paths.select("path").repartition(F.col("path")).mapInArrow(_read, RECORDS)
+    tasks = min(max(paths.count(), 1), MOST_TASKS)  # a stated number, or Spark would merge the few short rows into one task
+    return paths.select("path").repartition(tasks).mapInArrow(_read, RECORDS)
 
 
 def archived_pages(spark, data_dir: str) -> DataFrame:
