@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from roadcast.plans import modeling
 from roadcast.operators import stats as st
 from roadcast.operators import store as so
 from roadcast.sources.hashstore import FolderHashStore
@@ -125,3 +126,12 @@ def test_stats_table_replaces_days_and_reads_windows(spark, scratch):
     window = stats_table.read_window(spark, table, spark.createDataFrame([("b",)], "monitor_id string"),
                                      datetime(2026, 3, 8), datetime(2026, 3, 9))
     assert [(r.monitor_id, r.speed_sum) for r in window.collect()] == [("b", 30)]
+
+
+def test_current_models_replace_stale_pointers(spark, scratch, sf001):
+    store = FolderHashStore(os.path.join(scratch, "store"))
+    first = {r.field: r.value for r in modeling.publish_model_pointers(spark, sf001, store).collect()}
+    again = modeling.publish_model_pointers(spark, sf001, store).collect()
+    current = {r.target_id: r.model_uri for r in modeling.current_model_registry(spark, sf001).collect()}
+    assert current and current.items() <= first.items()
+    assert len(again) == len(first) and {r.field: r.value for r in again} == first
