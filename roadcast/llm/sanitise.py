@@ -3,7 +3,8 @@
 E-mail, network and phone numbers and payment cards are found by pattern. Masking
 them is not enough where other words of the text point to the same entity. The
 corpus tells how strongly: a word that near always occurs with one entity carries
-nearly all information about it. Such words are generalised or removed as well.
+nearly all information about it. Such words are generalised or removed as well, wherever
+they stand in the corpus.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,11 +34,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]{3,}")
-WINDOW = 100  # characters on either side of an identifier in which words may reveal it
+WINDOW = 100  # characters on either side of an identifier whose words are tested as evidence
 LEAST_CONTEXTS = 3  # different surroundings in which word and entity must meet before the corpus counts as evidence
 DISCLOSURE = 0.9  # share of the entity's information that a word may carry
+FILTER = 1 << 22  # places of the filter that passes over words which surely reveal nothing
 SPANS = "array<struct<kind:string,start:long,end:long,entity:string>>"
-NEARBY = "array<struct<entity:string,term:string,start:long,end:long,context:long>>"
+NEARBY = "array<struct<entity:string,term:string,context:long>>"
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -70,23 +74,28 @@ def identifiers(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
+def _cover(found: list[tuple[str, int, int, str]]) -> Callable[[re.Match], bool]:
+    """A test whether a word overlaps one of the identifiers."""
+    starts, reach = [f[1] for f in found], [0, *accumulate((f[2] for f in found), max)]
+    return lambda m: reach[bisect_left(starts, m.end())] > m.start()
+
+
 def _nearby(text: str, found: list[tuple[str, int, int, str]]) -> Iterator[dict]:
     """Words around each identifier that lie in none, with a number for the surroundings."""
+    covered = _cover(found)
     for kind, start, end, entity in found:
         first = max(0, start - WINDOW)
         context = zlib.crc32((text[first:start][-30:] + "\n" + text[end:end + 30]).encode("utf-8", "replace"))
         for m in WORD.finditer(text, first, min(len(text), end + WINDOW)):
             cut = (m.start() == first and first > 0 and text[first - 1].isalnum()) or (
                 m.end() < len(text) and text[m.end()].isalnum())
-            if not cut and not any(m.start() < e and s < m.end() for _, s, e, _ in found):
-                yield {"entity": f"{kind}:{entity}", "term": m[0].lower(), "start": m.start(), "end": m.end(),
-                       "context": context}
+            if not cut and not covered(m):
+                yield {"entity": f"{kind}:{entity}", "term": m[0].lower(), "context": context}
 
 
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("entity", pa.string())]))
-    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
-                               ("context", pa.int64())]))
+    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())]))
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
             part, spans, terms = batch.slice(first, 256), [], []
@@ -94,8 +103,33 @@ def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = identifiers(text or "")
                 spans.append([dict(zip(("kind", "start", "end", "entity"), f)) for f in found])
                 terms.append(list(_nearby(text or "", found)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, span), pa.array(terms, near)],
-                                             ["doc_id", "spans", "nearby"])
+            yield pa.RecordBatch.from_arrays(
+                [*map(part.column, ("row", "doc_id", "digest")), pa.array(spans, span), pa.array(terms, near)],
+                ["row", "doc_id", "digest", "spans", "nearby"])
+
+
+def _occurrences(places: bytes):
+    """Rows (doc_id, digest, term, start, end) for every word outside identifiers that passes the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = lambda word: places[zlib.crc32(word.encode("utf-8", "replace")) % FILTER]
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                rows = []
+                for doc_id, digest, text in zip(*(c.to_pylist() for c in batch.slice(first, 256).select(
+                        ["doc_id", "digest", "text"]).columns)):
+                    wanted = {word for word in set(WORD.findall(text or "")) if passes(word.lower())}
+                    if wanted:
+                        covered = _cover(identifiers(text))
+                        rows += [(doc_id, digest, m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text)
+                                 if m[0] in wanted and not covered(m)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, kind) for values, kind in zip(zip(*rows), (
+                            pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64()))],
+                        ["doc_id", "digest", "term", "start", "end"])
+
+    return run
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +143,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
             for text in batch.slice(first, 256).column("text").to_pylist():
-                counts.update(set(WORD.findall((text or "").lower())))
+                counts.update({word.lower() for word in set(WORD.findall(text or ""))})
             if len(counts) > 1 << 19:
                 yield flush()
                 counts.clear()
@@ -126,11 +160,11 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     as in copies of one text, are no evidence.
     """
     total = docs.count()
-    entities = (found.select("doc_id", F.explode("spans").alias("s")).select(
-        "doc_id", F.concat_ws(":", "s.kind", "s.entity").alias("entity")).distinct()
+    entities = (found.select("row", F.explode("spans").alias("s")).select(
+        "row", F.concat_ws(":", "s.kind", "s.entity").alias("entity")).distinct()
         .groupBy("entity").agg(F.count("*").alias("with_entity")))
-    pairs = (found.select("doc_id", F.explode("nearby").alias("n")).groupBy("n.entity", "n.term").agg(
-        F.count_distinct("doc_id").alias("both"), F.count_distinct("n.context").alias("contexts"))
+    pairs = (found.select("row", F.explode("nearby").alias("n")).groupBy("n.entity", "n.term").agg(
+        F.count_distinct("row").alias("both"), F.count_distinct("n.context").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS))
     pairs = written(pairs, "entity-terms")
     wanted = pairs.select("term").distinct()
@@ -143,28 +177,47 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
             .select("entity", "term", (shared / information).alias("disclosure")))
 
 
-def personal_spans(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
-    """doc_id, base (direct identifiers) and spans (these and the revealing words), each sorted by start.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the text's digest; rows that agree in doc_id and digest have the same spans."""
+    return docs.select("doc_id", "text", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
 
-    Positions are code points, the end exclusive. A null or empty text has no
-    spans. Rows that repeat a doc_id are united in one row.
-    """
+
+def _marked(docs: DataFrame, threshold: float) -> DataFrame:
+    """doc_id, digest, base and spans of every row."""
     ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    found = written(docs.mapInArrow(_detect, f"doc_id long, spans {SPANS}, nearby {NEARBY}"), "identifiers")
-    terms = revealing_terms(found, docs).where(F.col("disclosure") >= threshold)
-    extra = (found.select("doc_id", F.explode("nearby").alias("n")).select("doc_id", "n.*").join(terms, ["entity", "term"])
-             .groupBy(F.col("doc_id").alias("of")).agg(F.array_distinct(F.collect_list(F.struct(
-                 F.lit("term").alias("kind"), "start", "end", F.lit(None).cast("string").alias("entity")))).alias("terms")))
+    found = written(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        _detect, f"row long, doc_id long, digest binary, spans {SPANS}, nearby {NEARBY}"), "identifiers")
+    terms = written(revealing_terms(found, docs).where(F.col("disclosure") >= threshold).select("term").distinct(),
+                    "revealing-terms")
     order = lambda spans: F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"),
         s["kind"].alias("kind"), s["end"].alias("end")))), lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    united = found.dropDuplicates(["doc_id"])
-    return united.join(extra, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", order(F.col("spans")).alias("base"),
+    # The filter's size is fixed, however many terms there are; what it lets through is joined with the terms.
+    places = bytearray(FILTER)
+    for place, in terms.select(F.crc32(F.col("term").cast("binary")) % FILTER).distinct().toLocalIterator():
+        places[place] = 1
+    if not any(places):
+        return found.select("doc_id", "digest", order(F.col("spans")).alias("base"), order(F.col("spans")).alias("spans"))
+    extra = (docs.mapInArrow(_occurrences(bytes(places)), "doc_id long, digest binary, term string, start long, end long")
+             .join(terms, "term").groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("of_digest"))
+             .agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end",
+                                         F.lit(None).cast("string").alias("entity"))).alias("terms")))
+    return found.join(extra, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest")), "left").select(
+        "doc_id", "digest", order(F.col("spans")).alias("base"),
         order(F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))).alias("spans"))
 
 
+def personal_spans(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
+    """doc_id, base (direct identifiers) and spans (these and the revealing words), each sorted by start.
+
+    A word that reveals an entity is marked wherever it occurs, also far from
+    the identifier and in documents without it. Positions are code points, the
+    end exclusive. A null or empty text has no spans. There is one row per input
+    row, also where rows repeat a doc_id or have none.
+    """
+    return _marked(_keyed(docs), threshold).drop("digest")
+
+
 def _replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
@@ -182,8 +235,10 @@ def _replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """doc_id and the text with identifiers replaced by their kind, and revealing words generalised or removed."""
-    spans = personal_spans(docs).select(F.col("doc_id").alias("of"), "spans")
-    return (docs.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    docs = _keyed(docs)
+    spans = _marked(docs, DISCLOSURE).dropDuplicates(["doc_id", "digest"]).select(
+        F.col("doc_id").alias("of"), F.col("digest").alias("of_digest"), "spans")
+    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest")), "left")
             .select("doc_id", "text", "spans").mapInArrow(_replaced, "doc_id long, text string"))
 
 

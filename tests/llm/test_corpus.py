@@ -167,6 +167,18 @@ def test_identifiers_and_a_word_that_reveals_one(spark):
     assert "Zanzibert" not in text[0] and "[EMAIL]" in text[0] and text[7] == rows[7][1] and text[60] is None
 
 
+def test_revealing_words_are_masked_wherever_they_occur(spark):
+    # Made-up personal data; ids repeat and are missing on purpose.
+    far = " filler" * 40
+    rows = [(i, f"entry{i} Zanzibert wrote from z@y.org note{i}{far} Zanzibert", "s") for i in range(20)] + [
+        (i, f"plain text about note{i}", "s") for i in range(20, 400)] + [
+        (400, "Later zanzibert left", "s"), (None, "Zanzibert again", "s"), (None, "mail a@b.org", "s"), (7, "mail c@d.org", "s")]
+    found = sanitise.sanitised(_docs(spark, rows)).collect()
+    assert len(found) == len(rows) and not any("zanzibert" in r.text.lower() for r in found)
+    assert sorted(r.text for r in found if r.doc_id is None) == ["[NAME] again", "mail [EMAIL]"]
+    assert "mail [EMAIL]" in [r.text for r in found if r.doc_id == 7]
+
+
 def test_addresses_equal_plain_patterns_and_long_runs_are_quick():
     r = random.Random(11)
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
