@@ -112,22 +112,17 @@ def training_plan(docs: DataFrame, weights: DataFrame | None = None) -> DataFram
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """The documents as the mix takes them, in training order, with the columns of ``docs``.
 
-    A document appears once per pass that reaches it. The copy in which its
-    source's target is met ends after the last word wanted.
+    A document appears once per pass that reaches it, always with its whole text.
+    The copy in which its source's target is met is taken or left out, whichever
+    comes nearer to the target; a source's only copy is always taken.
     """
-    plan = training_plan(docs, weights).where("taken > 0").select(
-        F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"),
-        F.posexplode("positions").alias("mix_copy", "mix_position"))
-    part = F.least(F.col("mix_size"), F.col("mix_taken") - F.col("mix_copy") * F.col("mix_size"))
-    # Pieces that each end with a word, so that joining them restores the text.
-    pieces = F.split("text", r"(?<=[^ \x09-\x0D])(?=[ \x09-\x0D])")
-    text = F.when(part == F.col("mix_size"), F.col("text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), part.cast("int")), ""))
-    columns = [F.when(part == F.col("mix_size"), F.col("n_chars")).otherwise(F.char_length(text)).alias("n_chars")
-               if name == "n_chars" else text.alias("text") if name == "text" else F.col(f"`{name}`")
-               for name in docs.columns]
+    part = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size"))
+    plan = (training_plan(docs, weights).where("taken > 0")
+            .select("doc_id", "size", "taken", F.posexplode("positions").alias("copy", "position"))
+            .where((2 * part >= F.col("size")) | (F.col("position") == 0))
+            .select(F.col("doc_id").alias("mix_id"), F.col("position").alias("mix_position")))
     return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id"))).select(
-        *columns, "mix_position").sort("mix_position", "doc_id").drop("mix_position")
+        *[F.col(f"`{name}`") for name in docs.columns], "mix_position").sort("mix_position", "doc_id").drop("mix_position")
 
 
 def document_mix(spark, data_dir: str) -> DataFrame:

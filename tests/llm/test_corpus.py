@@ -77,14 +77,15 @@ def test_mix_meets_its_targets_and_restores_whole_texts(docs, texts):
         assert r.taken <= 3 * r.size
     for rows in by_source.values():
         assert abs(sum(r.taken for r in rows) - rows[0].target) <= 1
-    taken = {r.doc_id: r.taken for r in plan}
+    source = {r.doc_id: r.source for r in plan}
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = {}
+    words = dict.fromkeys(by_source, 0)
     for r in mixed.collect():
-        assert texts[r.doc_id].startswith(r.text) and r.n_chars == len(r.text)
-        words[r.doc_id] = words.get(r.doc_id, 0) + len(r.text.split())
-    assert words == {i: n for i, n in taken.items() if n}
+        assert r.text == texts[r.doc_id] and r.n_chars == len(r.text)
+        words[source[r.doc_id]] += len(r.text.split())
+    for name, rows in by_source.items():  # the last document is whole or left out, whichever is nearer
+        assert words[name] and abs(words[name] - rows[0].target) <= max(r.size for r in rows) / 2 + 1
 
 
 def test_packing_round_trip(docs, texts):
