@@ -44,6 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    # Spark reads large files first; the training order is that of the files' names and of the rows in them.
+    name = F.col("_metadata.file_name")
+    docs = docs.select("*", F.length(name).alias("digits"), name.alias("file"), F.col("_metadata.row_index").alias("row")).sort(
+        "digits", "file", "row").drop("digits", "file", "row")
     return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 

@@ -7,6 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from roadcast.llm import (chat_format, exact_dedup, html_extract, license_scan, mixing, ngram_join, packing, quality,
                           sanitise, shingles, warc)
 
@@ -88,6 +89,17 @@ def test_mix_meets_its_targets_and_restores_whole_texts(docs, texts):
         assert words[name] and abs(words[name] - rows[0].target) <= max(r.size for r in rows) / 2 + 1
 
 
+def test_packing_reads_documents_in_training_order(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", scratch)
+    monkeypatch.setattr(corpus_pipeline, "packed_sequences", lambda docs, vocabulary: docs)
+    r = random.Random(2)
+    rows = [(i, "".join(r.choice("abcdefgh") for _ in range(10 + i * i)), "s") for i in range(60)]
+    path = os.path.join(scratch, "mixed")
+    _docs(spark, rows).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(path), scratch)
+    assert [row.doc_id for row in packed.collect()] == list(range(60))
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
