@@ -1,18 +1,21 @@
 """Licence scan: a trained paragraph classifier, confirmed by comparison with the licences' notices.
 
-Paragraphs are lines. A logistic regression over hashed word n-grams names the
-licence family or an unknown class; its threshold is set on held-out lines of
-the corpus. What it finds counts only if most of a notice's words, in order of
+Paragraphs are lines, and blocks of lines, over which notices are often wrapped.
+A logistic regression over hashed word n-grams names the licence family or an
+unknown class; its threshold is set on the lines of the whole corpus. What it finds counts only if most of a notice's words, in order of
 pairs, stand in the paragraph.
 """
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadcast.llm.text import bind, fold_case, read_table, words
@@ -54,10 +57,11 @@ OTHER = ["The driver showed his license and was released.", "Under the license o
          "The Apache people and the creative commons of the village", "Software version 3 was released under pressure."]
 UNKNOWN = "unknown"
 FEATURES = 1 << 13
-SAMPLE_DOCUMENTS = 400  # documents whose lines stand for the unknown class in training and calibration
+SAMPLE_DOCUMENTS = 400  # documents whose lines stand for the unknown class in training
 LEAST_PROBABILITY = 0.5
 FALSE_SHARE = 0.001
 LEAST_OVERLAP = 0.6
+LICENSING = "licen[sc]e|copyright|public domain|rights reserved|permi"
 
 
 def _terms(text: Column) -> Column:
@@ -77,64 +81,129 @@ def paragraphs(docs: DataFrame) -> DataFrame:
         F.col("paragraph").rlike(r"[^ \x09-\x0D]"))
 
 
+def _telling_words() -> str:
+    """A pattern of words; a text without any of them lacks too much of every notice."""
+    chosen = set()
+    for text in (text for texts in NOTICES.values() for text in texts):
+        plain = [re.sub(r"^[\W_]+|[\W_]+$", "", word) for word in text.lower().split()]
+        terms = {(word,) for word in plain} | set(zip(plain, plain[1:]))
+        left = terms
+        for word in sorted(set(plain), key=lambda w: (-len(w), w)):
+            if len(left) < LEAST_OVERLAP * len(terms):
+                break
+            chosen.add(word)
+            left = {term for term in left if word not in term}
+    return "(?i)" + "|".join(map(re.escape, sorted(chosen)))
+
+
+def blocks(docs: DataFrame) -> DataFrame:
+    """doc_id, the first line's number and the text of blocks of several lines that may hold a notice.
+
+    A line without letters and digits ends a block. Signs at the start of a
+    line, such as comment marks, are left out.
+    """
+    # Each line gets its number in front, so that a block still knows where it began.
+    numbered = F.array_join(F.transform(F.split("text", "\n"), lambda line, i: F.when(
+        line.rlike(r"[\p{L}\p{N}]"), F.concat(i.cast("string"), F.lit(":"), line)).otherwise("")), "\n")
+    telling = _telling_words()
+    return (docs.where(F.col("text").rlike(telling))
+            .select("doc_id", F.explode(F.split(numbered, r"\n{2,}")).alias("block"))
+            .withColumn("block", F.btrim("block", F.lit("\n")))
+            .where(F.contains("block", F.lit("\n")) & F.col("block").rlike(telling))
+            .select("doc_id", F.regexp_extract("block", r"^(\d+):", 1).cast("int").alias("line"),
+                    F.regexp_replace("block", r"(?m)^\d+:[^\p{L}\p{N}\n]*", "").alias("paragraph")))
+
+
 def _notices(spark) -> DataFrame:
     rows = [(family, text) for family, texts in NOTICES.items() for text in texts]
     return spark.createDataFrame(rows, "family string, notice string")
 
 
-def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The classifier, its class names and the least probability that counts as a licence.
+def train(docs: DataFrame) -> tuple[PipelineModel, list[str], DataFrame]:
+    """The classifier, its class names and the lines of the documents that it learned from.
 
     Learns the notices, also cut short or among other words, against lines of a
-    bounded sample of the documents. The threshold lets at most one in a
-    thousand held-out lines pass.
+    bounded sample of the documents.
     """
     spark = docs.sparkSession
     families = [UNKNOWN, *NOTICES]
     lines = written(paragraphs(docs.select("doc_id", "text").limit(SAMPLE_DOCUMENTS)), "licence-sample")
-    plain = lines.where(~F.lower("paragraph").rlike("licen[sc]e|copyright|public domain|rights reserved|permi"))
+    plain = lines.where(~F.lower("paragraph").rlike(LICENSING))
     notices = [(families.index(family), text) for family, texts in NOTICES.items() for text in texts]
     cut = [(k, " ".join(text.split()[a:b])) for k, text in notices for a, b in ((0, None), (0, 12), (2, None), (0, -2))]
     around = [(k, f"{before} {text} {after}") for k, text in notices for before, after in
               (("Copyright 2021 the authors.", ""), ("Notice:", "See the file for details."))]
     known = spark.createDataFrame([(float(k), t) for k, t in [*cut, *around, *((0, t) for t in OTHER)] if len(t.split()) > 2],
                                   "label double, paragraph string")
-    half = F.pmod(F.xxhash64("paragraph"), F.lit(2))
-    train_rows = known.unionByName(plain.where(half == 0).select(F.lit(0.0).alias("label"), "paragraph"))
+    learned = plain.where(F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0)
+    train_rows = known.unionByName(learned.select(F.lit(0.0).alias("label"), "paragraph"))
     features = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     rows = features.transform(train_rows.withColumn("terms", _terms(F.col("paragraph")))).coalesce(2).persist()
     model = PipelineModel([features, LogisticRegression(
         family="multinomial", regParam=1e-4, maxIter=40, probabilityCol="probabilities").fit(rows)])
     rows.unpersist()
-    found = _classified(plain.where(half == 1), model).agg(
-        F.percentile_approx(1 - F.col("probabilities")[0], 1 - FALSE_SHARE, 10000)).first()[0]
-    return model, families, max(LEAST_PROBABILITY, found or 0.0)
+    return model, families, learned.select("paragraph").distinct()
 
 
-def _classified(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    scored = model.transform(rows.withColumn("terms", _terms(F.col("paragraph"))))
+def _classified(rows: DataFrame, model: PipelineModel, notice_terms: Column) -> DataFrame:
+    """Rows with terms and probabilities. Of a block only the notices' terms count, or a long one would hide its notice."""
+    terms = _terms(F.col("paragraph"))
+    scored = model.transform(rows.withColumn("terms", F.when(F.col("block"), F.array_intersect(terms, notice_terms))
+                                             .otherwise(terms)))
     return scored.withColumn("probabilities", vector_to_array("probabilities"))
 
 
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Lines and blocks that the classifier takes for a licence: the threshold lets one in a thousand other lines pass.
+
+    The threshold is set on the lines of all documents but those learned from.
+    """
+    model, families, learned = train(docs)
+    names = F.array(*[F.lit(name) for name in families])
+    known = F.slice("probabilities", 2, len(families))
+    learned = learned.select(F.xxhash64("paragraph").alias("hash"), F.lit(True).alias("learned")).distinct()
+    lines = (paragraphs(docs).withColumn("hash", F.xxhash64("paragraph")).join(F.broadcast(learned), "hash", "left")
+             .select("doc_id", "line", "paragraph", (F.col("learned").isNull() & ~F.lower("paragraph").rlike(LICENSING))
+                     .alias("other")))
+    counted = Observation()
+    rows = lines.observe(counted, F.count_if("other").alias("n")).withColumn("block", F.lit(False)).unionByName(
+        blocks(docs).select("*", F.lit(False).alias("other"), F.lit(True).alias("block")))
+    notices = _notices(docs.sparkSession).select(F.explode(_terms(F.col("notice"))).alias("term")).distinct()
+    known_terms = F.array(*[F.lit(row.term) for row in notices.sort("term").collect()])
+    likely = written(_classified(rows, model, known_terms).withColumn("probability", 1 - F.col("probabilities")[0])
+                     .where(F.col("probability") >= LEAST_PROBABILITY)
+                     .select("doc_id", "line", "paragraph", "block", "other", "terms", "probability",
+                             names[F.array_position(known, F.array_max(known)).cast("int")].alias("family")),
+                     "licence-candidates")
+    passing = likely.where("other").count()
+    below = passing - math.floor(FALSE_SHARE * (counted.get["n"] or 0))  # so many of them must stay under the threshold
+    if below <= 0:
+        return likely
+    least = likely.where("other").agg(F.percentile_approx("probability", below / passing, 10000)).first()[0]
+    return likely.where(F.col("probability") >= least)
+
+
 def license_paragraphs(docs: DataFrame) -> DataFrame:
     """A row per paragraph that licenses something: doc_id, line, family, probability, overlap and the paragraph.
 
     ``overlap`` is the share of a notice's word pairs that the paragraph has,
-    for the best notice of the family. Texts that are null, empty or without
+    for the best notice of the family. A notice wrapped over several lines is
+    reported once, at the first line of its block. Texts that are null, empty or without
     licence have no row; repeated rows are reported as often as they occur.
     """
-    model, families, least = train(docs)
-    names = F.array(*[F.lit(name) for name in families])
-    found = (_classified(paragraphs(docs), model).where(1 - F.col("probabilities")[0] >= least)
-             .withColumn("family", names[F.array_position(F.slice("probabilities", 2, len(families)), F.array_max(
-                 F.slice("probabilities", 2, len(families)))).cast("int")])
-             .select("doc_id", "line", "paragraph", "terms", "family", (1 - F.col("probabilities")[0]).alias("probability")))
-    notices = _notices(docs.sparkSession).select("family", F.array_distinct(_terms(F.col("notice"))).alias("wanted"))
-    return (found.join(F.broadcast(notices.groupBy("family").agg(F.collect_list("wanted").alias("notices"))), "family")
-            .withColumn("overlap", F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("terms")))
-                                                           / F.size(n))))
-            .where(F.col("overlap") >= LEAST_OVERLAP)
-            .select("doc_id", "line", "family", "probability", "overlap", "paragraph"))
+    notices = _notices(docs.sparkSession).select(F.col("family").alias("of"), F.array_distinct(_terms(F.col("notice")))
+                                                 .alias("wanted"))
+    families = notices.groupBy("of").agg(F.collect_list("wanted").alias("notices")).agg(
+        F.collect_list(F.struct("of", "notices")).alias("families"))
+    overlap = lambda notices, terms: F.array_max(F.transform(notices, lambda n: F.size(F.array_intersect(n, terms)) / F.size(n)))
+    # A block may hold more than its notice, so its family is the one whose notice it has most of.
+    possible = F.filter("families", lambda f: F.col("block") | (f["of"] == F.col("family")))
+    best = F.array_max(F.transform(possible, lambda f: F.struct(
+        overlap(f["notices"], F.col("terms")).alias("overlap"), f["of"].alias("of"), f["notices"].alias("notices"))))
+    in_one_line = F.exists(F.split("paragraph", "\n"), lambda line: overlap(F.col("best.notices"), _terms(line)) >= LEAST_OVERLAP)
+    return (_candidates(docs).crossJoin(F.broadcast(families)).withColumn("best", best)
+            .where((F.col("best.overlap") >= LEAST_OVERLAP) & ~(F.col("block") & in_one_line))
+            .select("doc_id", "line", F.col("best.of").alias("family"), "probability", "best.overlap", "paragraph"))
 
 
 def document_licenses(spark, data_dir: str) -> DataFrame:

@@ -212,6 +212,23 @@ def test_licence_lines_are_found_and_others_left(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 1, "mit"), (4, 0, "apache-2.0")]
 
 
+def test_wrapped_notices_are_found(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    isc = """ * Permission to use, copy, modify, and/or distribute this software for any
+ * purpose with or without fee is hereby granted, provided that the above
+ * copyright notice and this permission notice appear in all copies."""
+    rows = [(1, "Title\n\n" + bsd, "s"), (2, "#!/bin/sh\n#\n" + gpl + "\n#\n# More", "s"), (3, "/*\n" + isc + "\n */\nint x;", "s"),
+            (6, "\n".join(f"value{i} = compute(other{i})" for i in range(60)) + "\n" + bsd, "s"),
+            (4, "One line\nReleased under the MIT License.\nand another", "s"), (5, "Plain words\nover two lines", "s")]
+    found = license_scan.license_paragraphs(_docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 2, "bsd"), (2, 2, "gpl"), (3, 1, "isc"), (4, 1, "mit"), (6, 0, "bsd")]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
