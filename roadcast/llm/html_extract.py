@@ -11,6 +11,8 @@ from __future__ import annotations
 import functools
 import random
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,6 +29,13 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head iframe math noscript object script style svg template title".split())
+# Start tags that end open elements whose end tag was left out, unless one of the last elements was opened in between.
+CELLS, ROWS, SECTIONS = ("td", "th"), ("td", "th", "tr"), ("td", "th", "tr", "tbody", "thead", "tfoot")
+IMPLIED = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+           "option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select",)),
+           "td": (CELLS, ("table",)), "th": (CELLS, ("table",)), "tr": (ROWS, ("table",)),
+           "tbody": (SECTIONS, ("table",)), "thead": (SECTIONS, ("table",)), "tfoot": (SECTIONS, ("table",))}
+IN_HEAD = set("base link meta noscript script style template title".split())  # all others end the head
 MAIN = "\x01"  # marks main text in the labelled pages
 
 
@@ -36,6 +45,8 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, list[str]]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # where the open elements of each tag stand in ``open``
+        self.breaking: list[int] = []  # where those stand that break lines
         self.hidden = 0
         self.links = 0
         self.text: list[str] = []
@@ -54,6 +65,14 @@ class Blocks(HTMLParser):
             self.end_block()
             if tag == "p":
                 self._close("p")
+        if tag == "body" or (tag not in IN_HEAD and self._in_head()):
+            self._close("head")
+        if tag in IMPLIED:
+            ended, bounds = IMPLIED[tag]
+            bound = max(self._last(name) for name in bounds)
+            open_now = [self.places[name][bisect_right(self.places[name], bound):] for name in ended]
+            if any(open_now):
+                self._cut(min(places[0] for places in open_now if places))
         if tag == "br":
             self.text.append(" ")
         if tag in EMPTY:
@@ -62,20 +81,34 @@ class Blocks(HTMLParser):
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 words += re.findall(r"[a-z]+", value.lower())
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.breaking.append(len(self.open))
         self.open.append((tag, words))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
+    def _last(self, tag):
+        """Where the innermost open element of a tag stands; -1 if there is none."""
+        return self.places[tag][-1] if self.places[tag] else -1
+
+    def _in_head(self):
+        return bool(self.open) and self.open[-1][0] == "head"
+
+    def _cut(self, place):
+        """End the open elements from a place on."""
+        while len(self.open) > place:
+            name, _ = self.open.pop()
+            self.places[name].pop()
+            if name not in INLINE:
+                self.breaking.pop()
+            self.hidden -= name in HIDDEN
+            self.links -= name == "a"
+
     def _close(self, tag):
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 64), -1):
-            if self.open[i][0] == tag:
-                for name, _ in self.open[i:]:
-                    self.hidden -= name in HIDDEN
-                    self.links -= name == "a"
-                del self.open[i:]
-                return
-            if tag == "p" and self.open[i][0] not in INLINE:
-                return
+        place = self._last(tag)
+        if place >= 0 and (tag != "p" or place == self.breaking[-1]):
+            self._cut(place)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -83,6 +116,8 @@ class Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data):
+        if self._in_head() and data.strip():
+            self._close("head")
         if not self.hidden:
             self.text.append(data)
             if self.links:

@@ -156,6 +156,19 @@ def test_main_text_model_on_held_out_pages():
     assert right / total > 0.97
 
 
+def test_omitted_end_tags_are_implied():
+    blocks = lambda html: [(text, [w for w in words if w.startswith("<")]) for text, words, _ in html_extract.page_blocks(html)]
+    form = "<form><select>" + "<option>x" * 70 + "</select></form><p>text"
+    assert blocks(form)[-1] == ("text", ["<p"])
+    assert blocks("<html><head><title>t</title><body><p>text") == [("text", ["<html", "<body", "<p"])]
+    assert blocks("<head><meta charset=x><p>text") == [("text", ["<p"])]
+    assert blocks("<ul><li>a<ul><li>b</ul><li>c</ul>d") == [
+        ("a", ["<ul", "<li"]), ("b", ["<ul", "<li", "<ul", "<li"]), ("c", ["<ul", "<li"]), ("d", [])]
+    assert blocks("<table><tr><td>a<td>b<tr><th>c</table><dl><dt>d<dd>e") == [
+        ("a", ["<table", "<tr", "<td"]), ("b", ["<table", "<tr", "<td"]), ("c", ["<table", "<tr", "<th"]),
+        ("d", ["<dl", "<dt"]), ("e", ["<dl", "<dd"])]
+
+
 def test_log_folds_into_messages_and_escapes_control_strings(spark):
     # Made-up chat turns.
     events = spark.createDataFrame([
