@@ -246,6 +246,35 @@ def _linked_sets(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": group, "n_links": links})
 
 
+def _in_blocks(n_sets: DataFrame) -> DataFrame:
+    """doc_id, component, copies, block and others: the blocks with which the set's block is compared, itself included.
+
+    Sets of a group meet in one task. A large group is cut into blocks by set
+    size, and sets of about one size further by a hash, so that no block grows
+    with the group; each pair of blocks whose sizes allow similar sets is a task.
+    """
+    cuts = (n_sets.groupBy("component").agg(F.count("*").alias("members"), F.percentile_approx(
+        "n_shingles", [i / MOST_BLOCKS for i in range(1, MOST_BLOCKS)]).alias("cuts"))
+        .select("component", F.when(F.col("members") > GROUP_SETS, F.array_distinct("cuts"))
+                .otherwise(F.array().cast("array<bigint>")).alias("cuts")))
+    sized = n_sets.join(cuts, "component").withColumn(
+        "size", F.size(F.filter("cuts", lambda cut: cut < F.col("n_shingles"))))
+    parts = (sized.groupBy("component", "size").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts"))
+             .groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("size", "parts"))).alias("parts")))
+    smallest = lambda size: F.coalesce(F.get("cuts", size - 1) + 1, F.lit(0))
+    largest = lambda size: F.coalesce(F.get("cuts", size), F.lit(2**40))
+    partners = F.filter(F.sequence(F.lit(0), F.size("cuts")), lambda other: F.map_contains_key("parts", other) & F.when(
+        other < F.col("size"), 100 * largest(other) >= SIMILARITY * smallest(F.col("size"))).otherwise(
+        100 * largest(F.col("size")) >= SIMILARITY * smallest(other)))
+    block = lambda size, part: F.shiftleft(size.cast("long"), 32) + part
+    return sized.join(parts, "component").select(
+        F.col("node").alias("doc_id"), "component", "copies",
+        block(F.col("size"), F.pmod(F.xxhash64("node"), F.try_element_at("parts", F.col("size")))).alias("block"),
+        F.flatten(F.transform(partners, lambda size: F.transform(
+            F.sequence(F.lit(0).cast("long"), F.try_element_at("parts", size) - 1), lambda part: block(size, part))))
+        .alias("others"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, n_links (similar documents) and component_id.
 
@@ -290,24 +319,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reach = written(components(hits.join(hub, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
                                .distinct()), "candidate-groups")
 
-    # Sets of a group meet in one task. A large group is cut into blocks by set size; each pair of blocks whose
-    # sizes allow similar sets is a task.
     n_sets = reach.join(sets.where("doc_id = set_id").select("set_id", "n_shingles", "copies").distinct(),
                         F.col("node") == F.col("set_id")).drop("set_id")
-    cuts = (n_sets.groupBy("component").agg(F.count("*").alias("members"), F.percentile_approx(
-        "n_shingles", [i / MOST_BLOCKS for i in range(1, MOST_BLOCKS)]).alias("cuts"))
-        .select("component", F.when(F.col("members") > GROUP_SETS, F.array_distinct("cuts"))
-                .otherwise(F.array().cast("array<bigint>")).alias("cuts")))
-    members = (n_sets.join(cuts, "component")
-               .withColumn("block", F.size(F.filter("cuts", lambda cut: cut < F.col("n_shingles"))))
-               .select(F.col("node").alias("doc_id"), "component", "copies", "n_shingles", "cuts", "block"))
-    smallest = lambda block: F.coalesce(F.get("cuts", block - 1) + 1, F.lit(0))
-    largest = lambda block: F.coalesce(F.get("cuts", block), F.lit(2**40))
-    partners = F.filter(F.sequence(F.lit(0), F.size("cuts")), lambda other: F.when(
-        other < F.col("block"), 100 * largest(other) >= SIMILARITY * smallest(F.col("block"))).otherwise(
-        100 * largest(F.col("block")) >= SIMILARITY * smallest(other)))
-    tasks = (texts.join(members.hint("shuffle_hash"), "doc_id").withColumn("other", F.explode(partners))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    tasks = (texts.join(_in_blocks(n_sets).hint("shuffle_hash"), "doc_id").withColumn("other", F.explode("others"))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .drop("others", "other"))
     links = written(tasks.groupBy("component", "low", "high").applyInArrow(
         _linked_sets, "a long, b long, n_links long"), "links")
     found = components(links.select("a", "b"))

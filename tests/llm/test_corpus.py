@@ -55,6 +55,19 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert sorted(map(tuple, ngram_join.near_duplicates(docs).collect())) == whole
 
 
+def test_sets_of_one_size_are_spread_over_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "GROUP_SETS", 20)
+    sets = spark.createDataFrame([(i, 0, 50, 1) for i in range(200)], "node long, component long, n_shingles long, copies long")
+    tasks = {}
+    for r in ngram_join._in_blocks(sets).collect():
+        for other in r.others:
+            tasks.setdefault((min(r.block, other), max(r.block, other)), []).append((r.doc_id, r.block))
+    assert max(map(len, tasks.values())) <= 80
+    met = [(a, b) for (low, high), rows in tasks.items() for a, x in rows for b, y in rows
+           if a < b and {x, y} == {low, high}]
+    assert len(met) == len(set(met)) == 200 * 199 // 2
+
+
 def test_exact_duplicates_keep_the_largest_id(docs, texts):
     same = {}
     for i, t in enumerate(texts):
