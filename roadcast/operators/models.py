@@ -64,6 +64,30 @@ def evaluate(scored: DataFrame) -> DataFrame:
             .withColumn("accuracy", accuracy(F.col("n_correct"), F.col("n_test"))))
 
 
+def in_service(rows: DataFrame, candidates: DataFrame, min_accuracy: float = 0.6) -> DataFrame:
+    """Rows of (target_id, bucket_ts, ...) with the model_uri that serves their target at that time.
+
+    The accepted model trained last at or before the time serves; of several
+    trained at once, the one of the largest URI. Rows before their target's first
+    accepted model are left out. Rows and trainings are put in one order of time
+    per target, so a row isn't joined with every model of its target.
+    """
+    models = gate(candidates, min_accuracy).where("accepted").select(
+        "target_id", F.col("trained_at").alias("bucket_ts"), F.col("model_uri").alias("_trained"), F.lit(False).alias("_is_row"))
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(models, allowMissingColumns=True)
+    so_far = Window.partitionBy("target_id").orderBy("bucket_ts", "_is_row", "_trained").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (timeline.withColumn("model_uri", F.last("_trained", ignorenulls=True).over(so_far))
+            .where("_is_row and model_uri is not null").drop("_is_row", "_trained"))
+
+
+def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Rows of (model_uri, features, ...) with the class that their model predicts."""
+    return (rows.join(models.select("model_uri", "weights", "intercepts"), "model_uri")
+            .withColumn("predicted", best_class(margins(F.col("weights"), F.col("intercepts"), F.col("features"))))
+            .drop("weights", "intercepts"))
+
+
 def in_service_skill(samples: DataFrame, stats: DataFrame, candidates: DataFrame, min_accuracy: float = 0.6,
                      cfg: RoadConfig = DEFAULT) -> DataFrame:
     """Per model, its hits while in service beside those of assuming that the speed class stays as it is.
@@ -71,17 +95,11 @@ def in_service_skill(samples: DataFrame, stats: DataFrame, candidates: DataFrame
     An accepted model serves from its training until that of the target's next
     one. Scored are the samples whose target has a stats row one bucket earlier.
     """
-    follows = F.lead("trained_at").over(Window.partitionBy("target_id").orderBy("trained_at", "model_uri"))
-    accepted = gate(candidates, min_accuracy).where("accepted").select("target_id", "model_uri", "trained_at")
-    service = (accepted.withColumn("until", follows)
-               .join(candidates.select("model_uri", "weights", "intercepts"), "model_uri"))
     before = stats.select(F.col("monitor_id").alias("target_id"),
                           (F.col("bucket_ts") + F.make_dt_interval(secs=F.lit(cfg.bucket_seconds))).alias("bucket_ts"),
                           speed_class(F.col("avg_speed"), cfg.class_width, cfg.num_classes).alias("unchanged"))
-    scored = (samples.join(before, ["target_id", "bucket_ts"]).join(service, "target_id")
-              .where((F.col("bucket_ts") >= F.col("trained_at"))
-                     & (F.col("until").isNull() | (F.col("bucket_ts") < F.col("until"))))
-              .withColumn("predicted", best_class(margins(F.col("weights"), F.col("intercepts"), F.col("features")))))
+    served = in_service(samples.join(before, ["target_id", "bucket_ts"]), candidates, min_accuracy)
+    scored = predict(served, candidates)
     return (scored.groupBy("target_id", "model_uri")
             .agg(F.count(F.lit(1)).alias("n_scored"), F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),
                  F.count_if(F.col("unchanged") == F.col("label")).alias("n_unchanged"))

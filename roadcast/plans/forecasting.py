@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast import schemas
 from roadcast.config import DEFAULT, RoadConfig
 from roadcast.functions.speed import is_clear, speed_class, verdict
 from roadcast.operators import features as fe
@@ -19,6 +20,7 @@ from roadcast.plans import ingest
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
 from roadcast.sources.workspace import fresh_dir
+from roadcast.sources.write_log import WriteLog, latest
 
 FORECAST_COLUMNS = ["target_id", "bucket_ts", "speed_class", "verdict", "model_uri"]
 
@@ -73,15 +75,17 @@ def _forecast_requests(spark: SparkSession, data_dir: str, stats: DataFrame) ->
 
 
 def write_forecasts(forecasts: DataFrame, table_dir: str) -> None:
-    """Append forecasts with their write time; readers take the latest per key."""
-    forecasts.select(*FORECAST_COLUMNS, F.current_timestamp().alias("written_at")).write.mode("append").parquet(table_dir)
+    """Add forecasts to a log; readers take the latest per target and minute."""
+    WriteLog(table_dir, schemas.FORECASTS).write(forecasts)
 
 
 def latest_forecasts(spark: SparkSession, table_dir: str) -> DataFrame:
-    log = spark.read.parquet(table_dir)
-    order = F.col("written_at")
-    return log.groupBy("target_id", "bucket_ts").agg(
-        *[F.max_by(c, order).alias(c) for c in ("speed_class", "verdict", "model_uri")]).select(*FORECAST_COLUMNS)
+    return latest(WriteLog(table_dir, schemas.FORECASTS).read(spark), "target_id", "bucket_ts").select(*FORECAST_COLUMNS)
+
+
+def compact_forecasts(spark: SparkSession, table_dir: str) -> None:
+    """Fold the log of earlier runs, so that reading it doesn't take longer with every run."""
+    WriteLog(table_dir, schemas.FORECASTS).compact(spark, lambda rows: latest(rows, "target_id", "bucket_ts"))
 
 
 def forecast_requested(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

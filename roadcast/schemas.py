@@ -59,6 +59,14 @@ STATS = T.StructType([
     T.StructField("day", T.DateType()),
 ])
 
+FORECASTS = T.StructType([
+    T.StructField("target_id", T.StringType()),
+    T.StructField("bucket_ts", T.TimestampType()),
+    T.StructField("speed_class", T.IntegerType()),
+    T.StructField("verdict", T.StringType()),
+    T.StructField("model_uri", T.StringType()),
+])
+
 KV = T.StructType([
     T.StructField("hash_key", T.StringType()),
     T.StructField("field", T.StringType()),

@@ -15,9 +15,12 @@ from __future__ import annotations
 from typing import Callable, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadcast.sources.workspace import read_written
+from roadcast import schemas
+from roadcast.sources.write_log import WriteLog, latest
+
+
+COMMANDS_PER_SEND = 5000
 
 
 class HashClient(Protocol):
@@ -56,6 +59,8 @@ def redis_client_factory(host: str = "localhost", port: int = 6379, db: int = 1)
         class _Client:
             def hset(self, key, field, value):
                 pipe.hset(key, field, value)
+                if len(pipe) >= COMMANDS_PER_SEND:
+                    pipe.execute()
 
             def close(self):
                 pipe.execute()
@@ -67,27 +72,24 @@ def redis_client_factory(host: str = "localhost", port: int = 6379, db: int = 1)
 
 
 class FolderHashStore:
-    """Hash store in a folder of numbered writes; reads take each field from the write with the highest number."""
-
-    LOG = "hash_key string, field string, value string, write long"
+    """Hash store in a folder of numbered writes; each field has the value of the write with the highest number."""
 
     def __init__(self, folder: str):
-        self.folder = folder
-
-    def _log(self, spark: SparkSession) -> DataFrame:
-        return read_written(spark, self.LOG, self.folder)
+        self._log = WriteLog(folder, schemas.KV)
 
     def write(self, entries: DataFrame, number: int | None = None) -> None:
-        """Add entries as write ``number``, by default the one after the last.
+        """Add entries as write ``number``, by default the next one.
 
-        Streams pass their batch id: a replayed batch then repeats its own
-        entries and never overrides a later one. Clocks play no part.
+        Streams pass their batch id: a replayed batch then never overrides a
+        later one. Clocks play no part, and writers at the same time get
+        different numbers.
         """
-        if number is None:
-            last = self._log(entries.sparkSession).agg(F.max("write")).first()[0]
-            number = 0 if last is None else last + 1
-        entries.select("hash_key", "field", "value").write.mode("append").parquet(f"{self.folder}/write={number}")
+        self._log.write(entries, number)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current value of every key and field; no rows if nothing was written."""
-        return self._log(spark).groupBy("hash_key", "field").agg(F.max_by("value", F.struct("write", "value")).alias("value"))
+        return latest(self._log.read(spark), "hash_key", "field").drop("write")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the writes so far, so that later reads don't open them all."""
+        self._log.compact(spark, lambda rows: latest(rows, "hash_key", "field"))

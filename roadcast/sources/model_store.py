@@ -2,11 +2,12 @@
 
 Models are saved as rows of a parquet table partitioned by ``version``
 (``yyyyMMddHHmmss`` of the training run), one row per target with its
-weights. The registry holds (target_id, trained_at, model_uri, accuracy,
-registered_at), partitioned alike; a target's current model is its most
-recently registered one, as an overwritten pointer would be. A model is
-registered only after it has been written, so a pointer never names a model
-that does not exist.
+weights. The registry is a log of numbered writes of (target_id, trained_at,
+model_uri, accuracy, version); a target's current model is that of the highest
+number, as an overwritten pointer would be. Trainings that finish at the same
+time get different numbers, so one of them is the later whatever their clocks
+say. A model is registered only after it has been written, so a pointer never
+names a model that does not exist.
 """
 
 from __future__ import annotations
@@ -17,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadcast.sources.workspace import read_written
+from roadcast.sources.write_log import WriteLog, latest
 
 REGISTRY = T.StructType([
     T.StructField("target_id", T.StringType()),
     T.StructField("trained_at", T.TimestampType()),
     T.StructField("model_uri", T.StringType()),
     T.StructField("accuracy", T.DoubleType()),
-    T.StructField("registered_at", T.TimestampType()),
     T.StructField("version", T.StringType()),
 ])
 
@@ -39,12 +39,8 @@ def registry_dir(root: str) -> str:
 
 def save_models(models: DataFrame, directory: str, version: str) -> None:
     """Save models (target_id, model_uri, trained_at, weights, intercepts, ...) as a version; a rerun replaces its own."""
-    _save_version(models.select("target_id", "model_uri", "trained_at", "n_train", "weights", "intercepts"),
-                  directory, version)
-
-
-def _save_version(rows: DataFrame, directory: str, version: str) -> None:
-    (rows.withColumn("version", F.lit(version)).write.mode("overwrite")
+    (models.select("target_id", "model_uri", "trained_at", "n_train", "weights", "intercepts")
+     .withColumn("version", F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(directory))
 
 
@@ -52,24 +48,19 @@ def load_models(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.parquet(directory)
 
 
-def register(rows: DataFrame, directory: str, version: str) -> None:
-    """Register the models (target_id, trained_at, model_uri, accuracy) of a version."""
-    _save_version(rows.select("target_id", "trained_at", "model_uri", F.col("accuracy").cast("double"),
-                              F.current_timestamp().alias("registered_at")), directory, version)
+def register(rows: DataFrame, directory: str, version: str) -> int:
+    """Register the models (target_id, trained_at, model_uri, accuracy) of a version and return the write's number."""
+    return WriteLog(directory, REGISTRY).write(rows.withColumn("version", F.lit(version)))
 
 
 def read_registry(spark: SparkSession, directory: str) -> DataFrame:
-    """All registered models with the version that registered them; no rows before the first."""
-    return read_written(spark, REGISTRY, directory)
+    """All registered models with their version and the number of their write; no rows before the first."""
+    return WriteLog(directory, REGISTRY).read(spark)
 
 
 def current_pointers(registry: DataFrame) -> DataFrame:
     """Latest registered model per target."""
-    order = F.struct("registered_at", "trained_at", "model_uri")
-    return registry.groupBy("target_id").agg(
-        F.max_by("model_uri", order).alias("model_uri"),
-        F.max_by("trained_at", order).alias("trained_at"),
-        F.max_by("accuracy", order).alias("accuracy"))
+    return latest(registry, "target_id").select("target_id", "model_uri", "trained_at", "accuracy")
 
 
 def load_current_models(spark: SparkSession, models_directory: str, registry_directory: str) -> DataFrame:
