@@ -9,9 +9,10 @@ in which the monitor itself sent nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -19,6 +20,17 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, as state with timers must; their checkpoints note it."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 class SpeedRing(StatefulProcessor):
     """Rows (monitor_id, bucket_ts, speeds) for closed buckets; speeds[k - 1] is the mean k buckets earlier, or null."""
 
@@ -65,7 +77,7 @@ def lagged_speeds(stats: DataFrame, lags: int = 3, bucket_seconds: int = 60) ->
 
     ``stats`` has monitor_id, avg_speed and ``closes``, the event time of a closed
     bucket. Each monitor and bucket comes once, in the batch that closes the
-    bucket before it. The session's state store must be RocksDB when the stream starts.
+    bucket before it. Start the stream inside ``rocksdb_state``.
     """
     return stats.select("monitor_id", "avg_speed", "closes").groupBy("monitor_id").transformWithStateInPandas(
         SpeedRing(lags, bucket_seconds), "monitor_id string, bucket_ts timestamp, speeds array<double>", "Append",

@@ -1,6 +1,7 @@
 """Streams timed by arrival, and forecasts by the models in service."""
 
 import os
+import time
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from roadcast import schemas
 from roadcast.operators import models as mo
 from roadcast.sources.write_log import WriteLog
-from roadcast.streaming import arrival, forecasts, jobs
+from roadcast.streaming import arrival, forecasts, idle, jobs
 from roadcast.streaming.topic import read_topic_files
 
 T0 = datetime(2026, 3, 9, 10, 0)
@@ -117,3 +118,28 @@ def test_models_in_service_are_found_by_time(spark):
                                  "target_id string, bucket_ts timestamp, n int")
     assert sorted((r.n, r.model_uri) for r in mo.in_service(rows, models).collect()) == [
         (2, "a"), (4, "a"), (5, "c"), (9, "c")]
+
+
+def test_an_idle_topic_gives_its_last_minutes_without_a_further_record(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    run = jobs.StreamRun(os.path.join(scratch, "run"), trigger="1 second", available_now=False)
+    second = timedelta(seconds=1)
+    _land(topic, "a.parquet", [(T0, "1", 40), (T0 + 30 * second, "1", 20), (T0 + 65 * second, "1", 5), (T0 + 9 * second, "2", 7)])
+
+    def rows_after(count):
+        query = idle.start_prompt_stats(read_topic_files(spark, topic), run, delay_seconds=60, idle_seconds=2)
+        try:
+            for _ in range(120):
+                time.sleep(0.5)
+                assert query.exception() is None
+                found = idle.read_prompt_stats(spark, run).collect() if os.path.exists(run.path("prompt_stats/_spark_metadata")) else []
+                if len(found) >= count:
+                    break
+        finally:
+            query.stop()
+        return sorted((r.monitor_id, (r.bucket_ts - T0).seconds // 60, r.speed_sum, r.vehicle_count) for r in found)
+
+    first = [("1", 0, 60, 2), ("1", 1, 5, 1), ("2", 0, 7, 1)]
+    assert rows_after(3) == first
+    _land(topic, "b.parquet", [(T0 + 40 * second, "1", 99), (T0 + 200 * second, "1", 8)], 4)  # the first one is too late
+    assert rows_after(4) == sorted([*first, ("1", 3, 8, 1)])
