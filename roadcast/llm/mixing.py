@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadcast.llm.rows import columns_of, free_name
 from roadcast.llm.text import read_table, words
 from roadcast.sources.workspace import written
 
@@ -114,15 +115,16 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFr
 
     A document appears once per pass that reaches it, always with its whole text.
     The copy in which its source's target is met is taken or left out, whichever
-    comes nearer to the target; a source's only copy is always taken.
+    comes nearer to the target; a source's only copy is always taken. Every row
+    needs a doc_id of its own.
     """
     part = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size"))
+    mixed, position = (free_name(name, docs.columns) for name in ("mixed_id", "mix_position"))
     plan = (training_plan(docs, weights).where("taken > 0")
             .select("doc_id", "size", "taken", F.posexplode("positions").alias("copy", "position"))
             .where((2 * part >= F.col("size")) | (F.col("position") == 0))
-            .select(F.col("doc_id").alias("mix_id"), F.col("position").alias("mix_position")))
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id"))).select(
-        *[F.col(f"`{name}`") for name in docs.columns], "mix_position").sort("mix_position", "doc_id").drop("mix_position")
+            .select(F.col("doc_id").alias(mixed), F.col("position").alias(position)))
+    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col(mixed))).sort(position, "doc_id").select(columns_of(docs)))
 
 
 def document_mix(spark, data_dir: str) -> DataFrame:
