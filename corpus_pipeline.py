@@ -2,7 +2,9 @@
 
 Each stage takes the documents its predecessor kept and returns those it keeps,
 with the same columns; the last returns the packed pieces. ``run`` writes every
-stage to the shared work folder, so no stage repeats the work of another.
+stage to the shared work folder, so no stage repeats the work of another. A stage
+decides on rows, not on doc_ids, so repeated and missing ids do no harm; its
+documents must be read from files.
 """
 
 from __future__ import annotations
@@ -17,37 +19,36 @@ from roadcast.llm.mixing import mixed_documents
 from roadcast.llm.ngram_join import near_duplicates
 from roadcast.llm.packing import VOCABULARY, packed_sequences
 from roadcast.llm.quality import quality_verdicts
+from roadcast.llm.rows import NumberedRows
 from roadcast.llm.text import read_table
 from roadcast.sources.workspace import written
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among the ids, a null one included."""
-    kept = ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _keep(docs, quality_verdicts(docs).where("kept"))
+    numbered = NumberedRows(docs)
+    return numbered.kept(quality_verdicts(numbered.rows).where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _keep(docs, exact_duplicates(docs).where("kept"))
+    numbered = NumberedRows(docs)
+    return numbered.kept(exact_duplicates(numbered.rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _keep(docs, near_duplicates(docs).where("doc_id <=> component_id"))
+    numbered = NumberedRows(docs)
+    return numbered.kept(near_duplicates(numbered.rows).where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixed_documents(docs)
+    numbered = NumberedRows(docs)
+    return numbered.restored(mixed_documents(numbered.rows))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # Spark reads large files first; the training order is that of the files' names and of the rows in them.
     name = F.col("_metadata.file_name")
-    docs = docs.select("*", F.length(name).alias("digits"), name.alias("file"), F.col("_metadata.row_index").alias("row")).sort(
-        "digits", "file", "row").drop("digits", "file", "row")
+    docs = docs.select("doc_id", "text", F.length(name).alias("digits"), name.alias("file"), F.col("_metadata.row_index").alias("row")).sort(
+        "digits", "file", "row")
     return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
