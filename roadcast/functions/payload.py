@@ -39,7 +39,8 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = df.withColumn("_doc", F.explode(F.array(F.try_parse_json(
         F.concat(F.lit("["), value, F.lit(f',"{_END}"]'))))))
     members = parsed.withColumns({
-        "_is_object": (F.try_variant_get("_doc", "$[1]", "string") == _END) & value.rlike(_OBJECT_TEXT),
+        "_is_object": ((F.try_variant_get("_doc", "$[1]", "string") == _END)
+                       & F.try_variant_get("_doc", "$[2]", "variant").isNull() & value.rlike(_OBJECT_TEXT)),
         "_monitor_type": F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$[0].monitor_id", "variant")),
         "_monitor": F.try_variant_get(F.col("_doc"), "$[0].monitor_id", "string"),
         "_speed_type": F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$[0].speed", "variant")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from roadcast.operators import models as mo
 from roadcast.operators import store as so
 from roadcast.operators import topology as tp
 from roadcast.plans import ingest
-from roadcast.plans.training import STORE_WEEK, TrainingInputs, trainable_counts
+from roadcast.plans.training import ALL_TRAFFIC, STORE_WEEK, TrainingInputs, TrainingWindow, trainable_counts
 from roadcast.sources import model_store
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
@@ -161,6 +162,13 @@ def _current_with_accuracy(candidates: DataFrame, min_accuracy: float) -> DataFr
             .select(*MODEL_COLUMNS))
 
 
+def _publish(models: DataFrame, root: str, version: str) -> None:
+    """Save models, then register them, then point the store at them, so that no pointer leads to a missing model."""
+    model_store.save_models(models, model_store.models_dir(root), version)
+    model_store.register(models, model_store.registry_dir(root), version)
+    FolderHashStore(os.path.join(root, "hash_store")).write(so.pointer_entries(models))
+
+
 def train_target_models(spark: SparkSession, data_dir: str, root: str | None = None,
                         as_of: datetime = STORE_WEEK.as_of) -> DataFrame:
     """Train, evaluate and publish one model per trainable target.
@@ -196,9 +204,7 @@ def train_target_models(spark: SparkSession, data_dir: str, root: str | None = N
         registry.where(F.col("version") != version).select("target_id"))
     earlier = _current_with_accuracy(inputs.tables.model_store, cfg.min_accuracy)
     current = published.unionByName(earlier.join(replaced, "target_id", "left_anti")).checkpoint(eager=True)
-    model_store.save_models(current, model_store.models_dir(root), version)
-    model_store.register(current, model_store.registry_dir(root), version)
-    FolderHashStore(os.path.join(root, "hash_store")).write(so.pointer_entries(current))
+    _publish(current, root, version)
     accuracies = results.select("target_id", "accuracy")
     write_report(report_lines(split.select("target_id", "bucket_ts", "label", "features"), accuracies),
                  os.path.join(root, "report"))
@@ -206,3 +212,40 @@ def train_target_models(spark: SparkSession, data_dir: str, root: str | None = N
     fitted.unpersist()
     return results.select("target_id", "trained_at", "n_train", "n_test", "n_correct", "accuracy", "published",
                       "model_uri")
+
+
+def retrain_on_fresh_traffic(spark: SparkSession, data_dir: str, root: str | None = None,
+                             window: TrainingWindow = ALL_TRAFFIC) -> DataFrame:
+    """Train every valid target on stored and newly received traffic, and replace the models that pass the gate.
+
+    The topic's minute stats are merged into the stored ones first. Each run's
+    models get locations of their own. A target whose new model misses the gate,
+    or that has no training rows, keeps the current model of the model table. Both
+    are saved and registered before the store's pointers are set.
+    """
+    root = root or fresh_dir(spark, "retraining")
+    stats = ingest.stats_upsert_merge(spark, data_dir, os.path.join(root, "stats")).drop("source")
+    inputs = TrainingInputs(spark, data_dir, window, stats=stats)
+    cfg = inputs.cfg
+    split = written(inputs.split(), "training-samples")
+    fitted = written(fitting.fit_per_target(split.where("is_train"), cfg.num_classes, cfg.fit_intercept), "fitted-models")
+    tested = mo.evaluate(fitting.predict(split.where("not is_train"), fitted)).select("target_id", "n_correct")
+    counts = split.groupBy("target_id").agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"))
+    earlier = written(_current_with_accuracy(inputs.tables.model_store, cfg.min_accuracy), "earlier-models")
+    version = f"{window.as_of:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
+    zero = F.lit(0).cast("long")
+    results = (counts.join(fitted.select("target_id", F.lit(True).alias("fitted")), "target_id", "left")
+               .join(tested, "target_id", "left")
+               .join(earlier.select("target_id", F.col("model_uri").alias("previous_uri")), "target_id", "full")
+               .where("fitted or previous_uri is not null")
+               .withColumns({"n_train": F.coalesce("n_train", zero), "n_test": F.coalesce("n_test", zero),
+                             "n_correct": F.when(F.col("fitted"), F.coalesce("n_correct", zero))})
+               .withColumn("accuracy", mo.accuracy(F.col("n_correct"), F.col("n_test")))
+               .withColumn("published", F.coalesce(F.col("accuracy") > cfg.min_accuracy, F.lit(False))))
+    uri = F.concat(F.lit(model_store.models_dir(root) + "/"), F.col("target_id"), F.lit("_" + version))
+    results = written(results.withColumn("current_uri", F.when(F.col("published"), uri).otherwise(F.col("previous_uri"))),
+                      "retraining-results")
+    new = (results.where("published").select("target_id", F.col("current_uri").alias("model_uri"), "n_train", "accuracy")
+           .withColumn("trained_at", instant(window.as_of)).join(fitted.drop("n_train"), "target_id").select(*MODEL_COLUMNS))
+    _publish(new.unionByName(earlier.join(new.select("target_id"), "target_id", "left_anti")), root, version)
+    return results.select("target_id", "n_train", "n_test", "n_correct", "accuracy", "published", "previous_uri", "current_uri")

@@ -38,14 +38,16 @@ class TrainingWindow:
 
 
 STORE_WEEK = TrainingWindow()
+ALL_TRAFFIC = TrainingWindow(datetime(2026, 3, 10, 23, 59), 12960)  # the stored week and the two days of the topic
 
 
 class TrainingInputs:
     """The inputs every training job shares, read once per job."""
 
     def __init__(self, spark: SparkSession, data_dir: str, window: TrainingWindow = STORE_WEEK,
-                 cfg: RoadConfig = DEFAULT):
+                 cfg: RoadConfig = DEFAULT, stats: DataFrame | None = None):
         self.spark, self.data_dir, self.window, self.cfg = spark, data_dir, window, cfg
+        self._stats = stats
         self.tables = RoadTables(spark, data_dir)
         self._topology = None
 
@@ -62,7 +64,8 @@ class TrainingInputs:
 
     @property
     def stats(self) -> DataFrame:
-        return so.import_stats(self.tables.store_snapshot)
+        """The minute stats given, by default those of the store dump."""
+        return so.import_stats(self.tables.store_snapshot) if self._stats is None else self._stats
 
     def feature_vectors(self) -> DataFrame:
         start, end = self.window.bounds(self.cfg)

@@ -20,6 +20,7 @@ CASES = [
     ("not json", None, None, "not_json"),
     ('{"monitor_id":"000001","speed":"038"', None, None, "not_json"),
     ("[1, 2]", None, None, "not_json"),
+    ('{"monitor_id":"1","speed":"2"},"end of payload",{}', None, None, "not_json"),
     ('{"speed":"010"}', None, None, "no_monitor"),
     ('{"monitor_id":7,"speed":"010"}', None, None, "no_monitor"),
     ('{"monitor_id":"","speed":"010"}', None, None, "no_monitor"),

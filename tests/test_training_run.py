@@ -63,3 +63,23 @@ def test_new_models_are_published_and_others_keep_theirs(spark, scratch):
     lines = open([os.path.join(report, f) for f in os.listdir(report) if f.endswith(".txt")][0]).read().splitlines()
     assert len(lines) == 601
     assert lines[0].startswith("(") and lines[-1] == repr(r.accuracy)
+
+
+def test_retraining_uses_fresh_traffic_and_keeps_models_without_a_successor(spark, scratch):
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "run")
+    os.makedirs(data)
+    _learnable_folder(data)
+    # Made-up fresh readings: minutes after the stored ones, one record each.
+    times = [datetime(2026, 3, 9, 8, 0) + timedelta(minutes=i) for i in range(50)]
+    _write(data, "speed_messages", {
+        "topic_partition": [0] * 50, "msg_offset": list(range(50)), "record_ts": times, "msg_key": [None] * 50,
+        "value": ['{"monitor_id":"0005","speed":"%03d"}' % (45 if i % 2 == 0 else 5) for i in range(50)]})
+    runs = [{r.target_id: r for r in modeling.retrain_on_fresh_traffic(spark, data, root=root).collect()} for _ in range(2)]
+    for rows in runs:
+        fresh, kept = rows["0005"], rows["0009"]
+        assert len(rows) == 2 and fresh.n_train + fresh.n_test == 650
+        assert fresh.published and fresh.previous_uri is None and fresh.accuracy == fresh.n_correct / fresh.n_test
+        assert tuple(kept)[1:] == (0, 0, None, None, False, "store://0009_1", "store://0009_1")
+    assert runs[0]["0005"].current_uri != runs[1]["0005"].current_uri
+    saved = model_store.load_current_models(spark, model_store.models_dir(root), model_store.registry_dir(root)).collect()
+    assert {(m.target_id, m.model_uri) for m in saved} == {(t, r.current_uri) for t, r in runs[1].items()}
