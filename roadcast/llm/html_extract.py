@@ -37,6 +37,7 @@ IMPLIED = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)),
            "tbody": (SECTIONS, ("table",)), "thead": (SECTIONS, ("table",)), "tfoot": (SECTIONS, ("table",))}
 IN_HEAD = set("base link meta noscript script style template title".split())  # all others end the head
 MAIN = "\x01"  # marks main text in the labelled pages
+NOWHERE = ("", frozenset(), frozenset())
 
 
 class Blocks(HTMLParser):
@@ -44,20 +45,23 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, list[str]]] = []
+        # Tag of each open element, the words of all elements around its content and those of the nearest named one.
+        # Elements that add no word share the set of the one around them.
+        self.open: list[tuple[str, frozenset[str], frozenset[str]]] = []
         self.places: dict[str, list[int]] = defaultdict(list)  # where the open elements of each tag stand in ``open``
         self.breaking: list[int] = []  # where those stand that break lines
         self.hidden = 0
         self.links = 0
         self.text: list[str] = []
         self.linked = 0
-        self.found: list[tuple[str, list[str], int]] = []
+        self.found: list[tuple[str, frozenset[str], int]] = []
 
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.found.append((text, [w for _, words in self.open for w in words], self.linked))
+                _, words, nearest = self.open[-1] if self.open else NOWHERE
+                self.found.append((text, words | nearest, self.linked))
             self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -77,14 +81,16 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in EMPTY:
             return
-        words = [] if tag in INLINE else ["<" + tag]
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                words += re.findall(r"[a-z]+", value.lower())
+        named = [word for name, value in attrs if name in ("class", "id", "role") and value
+                 for word in re.findall(r"[a-z]+", value.lower())]
+        _, around, nearest = self.open[-1] if self.open else NOWHERE
+        words = around.union(named, () if tag in INLINE else ("<" + tag,))
+        if named and tag not in INLINE:
+            nearest = frozenset("in " + word for word in named)
         self.places[tag].append(len(self.open))
         if tag not in INLINE:
             self.breaking.append(len(self.open))
-        self.open.append((tag, words))
+        self.open.append((tag, around if len(words) == len(around) else words, nearest))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -98,7 +104,7 @@ class Blocks(HTMLParser):
     def _cut(self, place):
         """End the open elements from a place on."""
         while len(self.open) > place:
-            name, _ = self.open.pop()
+            name = self.open.pop()[0]
             self.places[name].pop()
             if name not in INLINE:
                 self.breaking.pop()
@@ -124,7 +130,7 @@ class Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def page_blocks(html: str) -> list[tuple[str, list[str], int]]:
+def page_blocks(html: str) -> list[tuple[str, frozenset[str], int]]:
     parser = Blocks()
     parser.feed(html)
     parser.close()
@@ -132,7 +138,7 @@ def page_blocks(html: str) -> list[tuple[str, list[str], int]]:
     return parser.found
 
 
-def block_features(text: str, ancestors: list[str], linked: int) -> set[str]:
+def block_features(text: str, ancestors: frozenset[str], linked: int) -> set[str]:
     share = linked / len(text)
     return {*ancestors, f"links {min(3, int(share * 4))}", f"length {min(6, len(text).bit_length() // 2)}",
             "sentence" if text[-1] in ".!?:\"'”»…" else "no stop", *(["sign"] if text[0] in "©®→»|" else [])}
@@ -160,7 +166,8 @@ def labelled_pages(count: int = 500, seed: int = 7) -> list[str]:
             "share": ("div", "share social tags meta pagination")}[kind]
         body = f"<ul>{items()}</ul>" if kind == "menu" and r.random() < 0.7 else any_text() + any_text() * (r.random() < 0.4)
         if kind == "comments" and r.random() < 0.6:
-            body = "".join(f"<article {named('comment reply')}><p>{sentences(1, 4)}</p></article>" for _ in range(3))
+            one = r.choice(("article", "li", "div"))
+            body = "".join(f"<{one} {named('comment reply')}><p>{sentences(1, 4)}</p></{one}>" for _ in range(3))
         plain = tag != "div" and r.random() < 0.5
         return f"<{tag}>{body}</{tag}>" if plain else f"<{r.choice((tag, 'div'))} {named(names)}>{body}</div>"
 
@@ -176,6 +183,9 @@ def labelled_pages(count: int = 500, seed: int = 7) -> list[str]:
             parts.append(body)
             if r.random() < 0.06:
                 parts.append(around(r.choice(("ad", "share", "notice", "side", "form"))))
+        if r.random() < 0.3:  # many sites put the readers' comments into the article's own container
+            parts.append(around("comments") if r.random() < 0.5 else f"<ol {named('comments comment-list replies thread')}>" + "".join(
+                f"<li>{r.choice(('', '<h4>' + words(1, 3) + '</h4>'))}<p>{sentences(1, 4)}</p></li>" for _ in range(r.randint(1, 4))) + "</ol>")
         text = "".join(parts)
         return r.choice((f"<article>{text}</article>", f"<article>{text}</article>", f"<main>{text}</main>",
                          f"<div {named('content article post entry story main text body')}>{text}</div>",

@@ -170,7 +170,23 @@ def test_main_text_model_on_held_out_pages():
 
 
 def test_omitted_end_tags_are_implied():
-    blocks = lambda html: [(text, [w for w in words if w.startswith("<")]) for text, words, _ in html_extract.page_blocks(html)]
+    class Tags(html_extract.Blocks):
+        """Notes the open elements of each block."""
+
+        def end_block(self):
+            tags, before = ["<" + tag for tag, *_ in self.open if tag not in html_extract.INLINE], len(self.found)
+            super().end_block()
+            noted.extend((text, tags) for text, *_ in self.found[before:])
+
+    def blocks(html):
+        noted.clear()
+        parser = Tags()
+        parser.feed(html)
+        parser.close()
+        parser.end_block()
+        return list(noted)
+
+    noted = []
     form = "<form><select>" + "<option>x" * 70 + "</select></form><p>text"
     assert blocks(form)[-1] == ("text", ["<p"])
     assert blocks("<html><head><title>t</title><body><p>text") == [("text", ["<html", "<body", "<p"])]
