@@ -1,15 +1,16 @@
 """Packing tokenised documents into training sequences by harmonic classes.
 
-A document is cut into pieces of 1/1, 1/2, 1/4, ... of the sequence length. All
-pieces of a class have the same length, so a sequence holds a fixed number of
-them without padding. Each task fills sequences of its own documents, without a
-shuffle, and cuts what is left at its end into shorter sequences.
+Documents of more than 1/(k+1) and at most 1/k of a sequence form class k, and k of
+them start a sequence together. Shorter documents fill the room that they leave, and
+the last one is cut where the sequence ends. Only documents longer than a sequence
+are cut by themselves. Each task packs its own documents, without a shuffle.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ LENGTH = 4096
 END_OF_DOCUMENT = 2
 VOCABULARY = "word_bpe_49k.json"
 MOST_CACHED = 1_500_000
+CLASSES = 64  # the last class also takes all shorter documents
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -64,48 +66,85 @@ def _encoded(batch: pa.RecordBatch, encode) -> Iterator[tuple[int | None, np.nda
             yield doc_id, np.append(ids, np.uint32(END_OF_DOCUMENT))
 
 
+class _Waiting:
+    """Documents and rests of documents that are not packed yet, by class."""
+
+    def __init__(self, length: int):
+        self.length, self.tokens, self.arrived = length, 0, 0
+        self.classes: list[deque] = [deque() for _ in range(CLASSES + 1)]
+
+    def add(self, piece: tuple, arrived: int | None = None) -> None:
+        """``piece`` is (doc_id, start, ids, doc_tokens); the rest of a document keeps its place in the order."""
+        if arrived is None:
+            arrived = self.arrived = self.arrived + 1
+        self.classes[min(self.length // len(piece[2]), CLASSES)].append((arrived, piece))
+        self.tokens += len(piece[2])
+
+    def full_class(self) -> int:
+        """The class, of those with enough documents for a sequence, whose next document has waited longest; or 0."""
+        full = [(pieces[0][0], k) for k, pieces in enumerate(self.classes) if k and len(pieces) >= k]
+        return min(full)[1] if full else 0
+
+    def take(self, k: int) -> tuple[int, tuple]:
+        arrived, piece = self.classes[k].popleft()
+        self.tokens -= len(piece[2])
+        return arrived, piece
+
+    def sequence(self, size: int, k: int = 0) -> list[tuple]:
+        """Pieces of ``size`` tokens together: k documents of class k, then the longest that fit, the last one cut."""
+        pieces = [self.take(k)[1] for _ in range(k)]
+        room = size - sum(len(ids) for _, _, ids, _ in pieces)
+        while room:
+            fits = min(-(-self.length // room), CLASSES)
+            arrived, piece = self.take(next(c for c in (*range(fits, CLASSES + 1), *range(fits - 1, 0, -1)) if self.classes[c]))
+            doc_id, start, ids, total = piece
+            if len(ids) > room:
+                self.add((doc_id, start + room, ids[room:], total), arrived)
+            pieces.append((doc_id, start, ids[:room], total))
+            room -= len(pieces[-1][2])
+        return pieces
+
+
+def _sequences(documents: Iterator[tuple[int | None, np.ndarray]], length: int) -> Iterator[list[tuple]]:
+    """The pieces (doc_id, start, ids, doc_tokens) of one sequence after the other."""
+    waiting = _Waiting(length)
+    for doc_id, ids in documents:
+        start = 0
+        while len(ids) - start >= length:
+            yield [(doc_id, start, ids[start:start + length], len(ids))]
+            start += length
+        if start < len(ids):
+            waiting.add((doc_id, start, ids[start:], len(ids)))
+        # With this many tokens some class has enough documents, and there are others to fill the rest.
+        while waiting.tokens >= CLASSES * length:
+            yield waiting.sequence(length, waiting.full_class())
+    while waiting.tokens >= length:
+        yield waiting.sequence(length, waiting.full_class())
+    while waiting.tokens:  # less than a sequence: lengths that are powers of two need no padding
+        yield waiting.sequence(1 << (waiting.tokens.bit_length() - 1))
+
+
 def _packer(path: str, length: int):
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(path)
         task = TaskContext.get()
-        sequence = (task.partitionId() if task else 0) << 33
-        waiting: dict[int, list[tuple]] = {}
+        first = (task.partitionId() if task else 0) << 33
         rows: list[tuple] = []
         held = 0
-
-        def close(pieces: list[tuple]) -> None:
-            nonlocal sequence, held
+        flush = lambda: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        documents = (document for batch in batches for document in _encoded(batch, encode))
+        for sequence, pieces in enumerate(_sequences(documents, length), first):
             offset = 0
             for doc_id, start, ids, total in pieces:
                 rows.append((doc_id, start, len(ids), ids.tobytes(), total, sequence, offset))
                 offset += len(ids)
             held += offset
-            sequence += 1
-
-        def flush() -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-            names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-        for batch in batches:
-            for doc_id, ids in _encoded(batch, encode):
-                start = 0
-                while start < len(ids):
-                    size = min(length, 1 << ((len(ids) - start).bit_length() - 1))
-                    fitting = waiting.setdefault(size, [])
-                    fitting.append((doc_id, start, ids[start:start + size], len(ids)))
-                    start += size
-                    if len(fitting) * size == length:
-                        close(waiting.pop(size))
-                if held >= 1 << 20:
-                    yield flush()
-                    rows, held = [], 0
-        # Fewer pieces than a full sequence remain in each class: groups of 1, 2, 4, ... still need no padding.
-        for pieces in waiting.values():
-            while pieces:
-                count = 1 << (len(pieces).bit_length() - 1)
-                close(pieces[:count])
-                pieces = pieces[count:]
+            if held >= 1 << 20:
+                yield flush()
+                rows, held = [], 0
         if rows:
             yield flush()
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -133,6 +134,30 @@ def test_packing_round_trip(docs, texts):
         assert end <= packing.LENGTH and end & (end - 1) == 0
 
 
+@pytest.mark.parametrize("sizes", [
+    [random.Random(1).randint(1, 900) for _ in range(400)], [700] * 50, [1] * 3000, [1024, 1023, 1, 5000], [3], []])
+def test_packing_keeps_most_documents_whole(sizes):
+    documents = ((i, np.arange(size, dtype="<u4")) for i, size in enumerate(sizes))
+    places = {}
+    for number, pieces in enumerate(packing._sequences(documents, 1024)):
+        length = sum(len(ids) for _, _, ids, _ in pieces)
+        assert length <= 1024 and length & (length - 1) == 0
+        for doc_id, start, ids, total in pieces:
+            assert total == sizes[doc_id] and ids[0] == start
+            places.setdefault(doc_id, []).append((number, len(ids)))
+    assert [sum(length for _, length in places[i]) for i in range(len(sizes))] == sizes
+    fitting = [len(places[i]) for i, size in enumerate(sizes) if size <= 1024]
+    assert sum(fitting) <= 2 * len(fitting)
+
+
+def test_packing_puts_documents_of_a_class_together():
+    sizes = [400, 300, 250] * 300  # at most a half, a third and a quarter of a sequence
+    documents = ((i, np.arange(size, dtype="<u4")) for i, size in enumerate(sizes))
+    for pieces in [*packing._sequences(documents, 1024)][:100]:
+        first = 1024 // len(pieces[0][2])
+        assert [1024 // len(ids) for _, _, ids, _ in pieces[:first]] == [first] * first
+
+
 def test_quality_rejects_symbols_and_keeps_prose(spark):
     r = random.Random(5)
     prose = lambda: " ".join("".join(r.choice("abcdefgh") for _ in range(r.randint(2, 8))) for _ in range(80))
