@@ -2,7 +2,9 @@
 
 Every record is a gzip member of its own. The reader checks each record; where
 a check fails it looks for the next member or version line that starts a valid
-record, goes on from there and reports the bytes it passed over.
+record, goes on from there and reports the bytes it passed over. Members are read
+as a stream and searched in the same way, so one damaged record does not take the
+others of its member with it.
 """
 
 from __future__ import annotations
@@ -27,10 +29,14 @@ from roadcast.sources.workspace import fresh_dir, written
 LEAST_REVISIT = 1000
 ARCHIVE_BYTES = 1 << 28
 CHUNK = 1 << 20
+PART = 1 << 14  # bytes uncompressed at a time
+LARGEST = 1 << 28
 MOST_TASKS = 20_000
-START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+VERSION = b"WARC/1."
+MEMBER = b"\x1f\x8b\x08"
+START = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS = ("path string, offset long, bytes long, problem string, record_type string, record_id string, url string, "
+RECORDS = ("path string, offset long, bytes long, inside long, problem string, record_type string, record_id string, url string, "
            "refers_to string, payload_digest string, payload_bytes long, payload binary")
 
 
@@ -102,19 +108,95 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return written(records.mapInArrow(_writer(folder, date), "path string"), "archive-paths")
 
 
-def _parse(data: bytes, at: int) -> tuple[dict, int]:
-    """The record that starts at a place in the data, and where it ends; ValueError if a check fails."""
-    stop = data.find(b"\r\n\r\n", at)
-    if not data.startswith(b"WARC/1.", at) or stop < 0:
+class _Stored:
+    """The bytes of a file from any place on, in small parts but read in large blocks."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.first, self.block = file, 0, b""
+
+    def parts(self, at: int) -> Iterator[bytes]:
+        while True:
+            if not self.first <= at < self.first + len(self.block):
+                self.file.seek(at)
+                self.first, self.block = at, self.file.read(CHUNK)
+            part = self.block[at - self.first:at - self.first + PART]
+            if not part:
+                return
+            at += len(part)
+            yield part
+
+
+class _Window:
+    """The part of a stream that is being looked at; ``at`` is its place in the stream."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self.parts, self.data, self.at = parts, bytearray(), 0
+
+    def reach(self, size: int) -> bool:
+        """Whether the stream goes on for so many bytes; they are then in ``data``."""
+        while len(self.data) < size:
+            part = next(self.parts, None)
+            if part is None:
+                return False
+            self.data += part
+        return True
+
+    def drop(self, size: int) -> None:
+        del self.data[:size]
+        self.at += size
+
+
+def _measured(stored: Iterator[bytes]) -> tuple[int, str | None, bool]:
+    """How many bytes of a gzip member can be read, what ends it early, and whether its content is in doubt."""
+    inflate, length = zlib.decompressobj(31), 0
+    for part in stored:
+        before = inflate.copy()
+        try:
+            inflate.decompress(part)
+        except zlib.error as error:
+            for i in range(len(part)):
+                try:
+                    before.decompress(part[i:i + 1])
+                except zlib.error:
+                    break
+                length += 1
+            return length, str(error), True
+        length += len(part) - len(inflate.unused_data)
+        if inflate.eof:
+            return length, None, False
+    return length, "member cut short", False
+
+
+def _inflated(stored: Iterator[bytes], length: int) -> Iterator[bytes]:
+    inflate = zlib.decompressobj(31)
+    for part in stored:
+        yield inflate.decompress(part[:length])
+        length -= len(part)
+        if length <= 0:
+            return
+
+
+def _parse(window: _Window, largest: int) -> tuple[dict, int]:
+    """The record at the start of the window and its length; ValueError if a check fails."""
+    if not window.reach(len(VERSION)) or not window.data.startswith(VERSION):
         raise ValueError("no record header")
+    stop, searched = -1, 0
+    while stop < 0:
+        stop = window.data.find(b"\r\n\r\n", max(searched - 3, 0))
+        searched = len(window.data)
+        if stop < 0 and (searched > CHUNK or not window.reach(searched + 1)):
+            raise ValueError("no end of the record header")
     head = {k.strip().lower(): v.strip() for k, _, v in
-            (line.partition(":") for line in data[at:stop].decode("utf-8", "replace").split("\r\n")[1:])}
-    if not head.get("content-length", "").isdigit():
+            (line.partition(":") for line in window.data[:stop].decode("utf-8", "replace").split("\r\n")[1:])}
+    declared = head.get("content-length", "")
+    if not re.fullmatch("[0-9]{1,18}", declared):
         raise ValueError("no content length")
-    end = stop + 4 + int(head["content-length"])
-    if data[end:end + 4] != b"\r\n\r\n":
+    end = stop + 4 + int(declared)
+    if int(declared) > largest:
+        raise ValueError("record longer than the largest that is read")
+    if not window.reach(end + 4) or window.data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("record cut short or of another length")
-    block, size = data[stop + 4:end], None
+    block, size = bytes(window.data[stop + 4:end]), None
     if head.get("content-type", "").startswith("application/http"):
         answer, _, block = block.partition(b"\r\n\r\n")
         found = re.search(rb"(?im)^content-length:\s*(\d+)", answer)
@@ -130,33 +212,30 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
             "payload_bytes": len(block) if size is None else size, "payload": block}, end + 4
 
 
-def _records_at(file: pa.NativeFile, at: int, size: int) -> tuple[list[dict], int]:
-    """The valid records of the gzip member, or the plain record, at an offset, and the offset after it."""
-    file.seek(at)
-    data = file.read(CHUNK)
-    if data.startswith(b"\x1f\x8b"):
-        member, parts, read = zlib.decompressobj(31), [], 0
-        while not member.eof:
-            if not data:
-                raise ValueError("member cut short")
-            parts.append(member.decompress(data))
-            read += len(data)
-            data = b"" if member.eof else file.read(CHUNK)
-        whole, place, found = b"".join(parts), 0, []
-        while place < len(whole):
-            record, place = _parse(whole, place)
-            found.append(record)
-        return found, at + read - len(member.unused_data)
-    while True:
+def _member_rows(window: _Window, largest: int) -> Iterator[dict]:
+    """The valid records of a member's content and the gaps between them, each with its place ``inside``."""
+    gap, problem = None, ""
+    while window.reach(1):
         try:
-            record, end = _parse(data, 0)
-            return [record], at + end
-        except ValueError:
-            declared = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)\r\n", data[:CHUNK])
-            more = file.read(CHUNK) if declared and len(data) < int(declared[1]) + CHUNK else b""
-            if not more:
-                raise
-            data += more
+            record, length = _parse(window, largest)
+        except ValueError as error:
+            if gap is None:
+                gap, problem = window.at, str(error)
+            window.drop(1)
+            while (found := window.data.find(VERSION)) < 0:
+                window.drop(max(len(window.data) - len(VERSION) + 1, 0))  # a version line may lie across two parts
+                if not window.reach(len(window.data) + 1):
+                    window.drop(len(window.data))
+                    break
+            window.drop(max(found, 0))
+            continue
+        if gap is not None:
+            yield {"inside": gap, "bytes": window.at - gap, "problem": problem}
+            gap = None
+        yield {"inside": window.at} | record
+        window.drop(length)
+    if gap is not None:
+        yield {"inside": gap, "bytes": window.at - gap, "problem": problem}
 
 
 def _next_start(file: pa.NativeFile, at: int, size: int) -> int:
@@ -171,22 +250,46 @@ def _next_start(file: pa.NativeFile, at: int, size: int) -> int:
     return size
 
 
-def salvage(file: pa.NativeFile, size: int) -> Iterator[dict]:
-    """Every valid record of an archive, and a row with a ``problem`` for every gap of unreadable bytes."""
+def salvage(file: pa.NativeFile, size: int, largest: int = LARGEST) -> Iterator[dict]:
+    """Every valid record of an archive, and a row with a ``problem`` for every gap of unreadable bytes.
+
+    A compressed member that fails gzip's own check counts only if at least two
+    valid records are found in it: with one, its header may be what is damaged.
+    """
+    stored = _Stored(file)
     at, gap, problem = 0, None, ""
     while at < size:
-        try:
-            records, end = _records_at(file, at, size)
-        except (ValueError, zlib.error) as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            at = _next_start(file, at + 1, size)
-            continue
-        if gap is not None:
-            yield {"offset": gap, "bytes": at - gap, "problem": problem}
-            gap = None
-        yield from ({"offset": at, "bytes": end - at} | record for record in records)
-        at = end
+        window = _Window(stored.parts(at))
+        fault, least = None, 1
+        if window.reach(len(MEMBER)) and window.data.startswith(MEMBER):
+            length, fault, doubtful = _measured(stored.parts(at))
+            least += doubtful
+            rows = _member_rows(_Window(_inflated(stored.parts(at), length)), largest)
+        else:
+            try:
+                record, length = _parse(window, largest)
+                rows = iter([record])
+            except ValueError as error:
+                length, fault, rows = 0, str(error), iter(())
+        held, valid = [], 0
+        for row in rows:
+            held.append({"offset": at, "bytes": length} | row)
+            valid += "problem" not in row
+            if valid >= least:
+                if gap is not None:
+                    yield {"offset": gap, "bytes": at - gap, "problem": problem}
+                    gap = None
+                yield from held
+                held.clear()
+        if valid >= least:
+            yield from held
+            at += length
+            if fault is None or at >= size:
+                continue
+            at -= 8  # where a member's last bytes are missing, the next one's first were read in their place
+        if gap is None:
+            gap, problem = at, fault or next((row["problem"] for row in held if "problem" in row), "empty member")
+        at = _next_start(file, at + 1, size)
     if gap is not None:
         yield {"offset": gap, "bytes": size - gap, "problem": problem}
 
@@ -212,9 +315,11 @@ def read_archives(paths: DataFrame) -> DataFrame:
     """Records and quarantined gaps of the archives in column ``path``.
 
     Rows with a ``problem`` are gaps: path, offset and bytes tell where they
-    lie. All others are records that passed every check. Archives may be
-    compressed by record, as a whole, or not at all. Each archive is a task of
-    its own; beyond 20,000 archives a task reads several.
+    lie; a gap in the content of a compressed member has the member's offset, its
+    place ``inside`` the content and its uncompressed length. All others are
+    records that passed every check. Archives may be compressed by record, as a
+    whole, or not at all. A record of more than 256 MB is reported as a gap. Each
+    archive is a task of its own; beyond 20,000 archives a task reads several.
     """
     ship_package(paths.sparkSession)
     tasks = min(max(paths.count(), 1), MOST_TASKS)  # a stated number, or Spark would merge the few short rows into one task

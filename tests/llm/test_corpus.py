@@ -1,5 +1,7 @@
 """Corpus operators on small made-up rows: brute force, round trips and odd input."""
 
+import gzip
+import hashlib
 import os
 import random
 import re
@@ -184,6 +186,47 @@ def test_archives_round_trip_and_salvage(spark, scratch):
     assert [(r["offset"], r["bytes"]) for r in found if "problem" in r] == [(ordered[1].offset, ordered[1].bytes)]
 
 
+def _archive(count):
+    """Records of made-up pages, one string of bytes each."""
+    r = random.Random(5)
+    rows = [{"page_id": i, "url": f"http://p/{i}", "html": "".join(r.choice("abcdefgh ") for _ in range(30_000)),
+             "refers_to": None} for i in range(count)]
+    return [warc._record(row | {"payload_digest": hashlib.sha1(row["html"].encode()).hexdigest()}, "1970-01-01T00:00:00Z")
+            for row in rows]
+
+
+def _salvaged(data):
+    rows = list(warc.salvage(pa.BufferReader(data), len(data)))
+    return [int(r["record_id"][9:]) for r in rows if "problem" not in r], [r for r in rows if "problem" in r]
+
+
+def test_records_around_damage_in_one_compressed_member():
+    records = _archive(5)
+    damaged = records[2][:9000] + b"#made up damage#" + records[2][9016:]
+    whole = b"".join([*records[:2], damaged, *records[3:]])
+    ids, gaps = _salvaged(gzip.compress(whole))
+    assert ids == [0, 1, 3, 4]
+    assert [(g["offset"], g["inside"], g["bytes"]) for g in gaps] == [(0, len(records[0]) * 2, len(damaged))]
+    assert _salvaged(whole)[0] == [0, 1, 3, 4]
+    ids, gaps = _salvaged(gzip.compress(b"".join(records))[:-12])  # cut off inside the last record
+    assert ids == [0, 1, 2, 3] and len(gaps) == 1
+    packed = gzip.compress(b"".join(records))
+    middle = len(packed) // 2
+    ids, gaps = _salvaged(packed[:middle] + b"\xff" * 40 + packed[middle + 40:] + gzip.compress(records[0]))  # damaged on purpose
+    assert ids[:2] == [0, 1] and ids[-1] == 0 and 2 not in ids and gaps
+    assert _salvaged(packed[:-8] + gzip.compress(records[0]))[0] == [0, 1, 2, 3, 4, 0]
+
+
+def test_wrong_lengths_and_empty_archives():
+    records = _archive(3)
+    size = re.search(rb"Content-Length: (\d+)", records[1])[1]
+    for wrong in (b"7", b"9" * 12, b"9" * 30, b"x"):  # lengths made up to be wrong
+        whole = records[0] + records[1].replace(size, wrong, 1) + records[2]
+        assert _salvaged(whole)[0] == _salvaged(gzip.compress(whole))[0] == [0, 2]
+    assert _salvaged(b"") == ([], [])
+    assert _salvaged(gzip.compress(b""))[1][0]["problem"] == "empty member"
+
+
 def test_main_text_model_on_held_out_pages():
     model, right, total = html_extract.default_model(), 0, 0
     for page in html_extract.labelled_pages(100, seed=99):
