@@ -2,9 +2,10 @@
 
 E-mail, network and phone numbers and payment cards are found by pattern. Masking
 them is not enough where other words of the text point to the same entity. The
-corpus tells how strongly: a word that near always occurs with one entity carries
-nearly all information about it. Such words are generalised or removed as well, wherever
-they stand in the corpus.
+corpus tells how strongly: a word reveals an entity if whoever reads the word knows
+the entity to within one bit, and knew at least one bit less before. Such words are
+generalised or removed as well, wherever they stand in the corpus. Protected are whole
+identifiers and those parts that several of them share, such as the host of an address.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]{3,}")
 WINDOW = 100  # characters on either side of an identifier whose words are tested as evidence
-LEAST_CONTEXTS = 3  # different surroundings in which word and entity must meet before the corpus counts as evidence
-DISCLOSURE = 0.9  # share of the entity's information that a word may carry
+DISCLOSURE = 0.5  # least probability of the entity, given the word, at which the word reveals it: one bit stays hidden
+LEAST_GAIN = 1.0  # bits about the entity that a reader gains from the word
+DEVIATIONS = 1.645  # the probability is taken at the lower end of its 95% range
 FILTER = 1 << 22  # places of the filter that passes over words which surely reveal nothing
-SPANS = "array<struct<kind:string,start:long,end:long,entity:string>>"
+SPANS = "array<struct<kind:string,start:long,end:long>>"
 NEARBY = "array<struct<entity:string,term:string,context:long>>"
 
 
@@ -74,6 +76,15 @@ def identifiers(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
+def protected(kind: str, value: str) -> list[str]:
+    """The identifier and its parts that other identifiers may share."""
+    parts = {"email": [("name", value.partition("@")[0]), ("host", value.rpartition("@")[2])],
+             "ip": [("network", value.rpartition(".")[0])],
+             "card": [("issuer", value[:6])],
+             "phone": [("exchange", value[:-4])]}
+    return [f"{name}:{part}" for name, part in [(kind, value), *parts[kind]]]
+
+
 def _cover(found: list[tuple[str, int, int, str]]) -> Callable[[re.Match], bool]:
     """A test whether a word overlaps one of the identifiers."""
     starts, reach = [f[1] for f in found], [0, *accumulate((f[2] for f in found), max)]
@@ -90,22 +101,24 @@ def _nearby(text: str, found: list[tuple[str, int, int, str]]) -> Iterator[dict]
             cut = (m.start() == first and first > 0 and text[first - 1].isalnum()) or (
                 m.end() < len(text) and text[m.end()].isalnum())
             if not cut and not covered(m):
-                yield {"entity": f"{kind}:{entity}", "term": m[0].lower(), "context": context}
+                yield from ({"entity": e, "term": m[0].lower(), "context": context} for e in protected(kind, entity))
 
 
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("entity", pa.string())]))
+    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())]))
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
-            part, spans, terms = batch.slice(first, 256), [], []
+            part, spans, entities, terms = batch.slice(first, 256), [], [], []
             for text in part.column("text").to_pylist():
                 found = identifiers(text or "")
-                spans.append([dict(zip(("kind", "start", "end", "entity"), f)) for f in found])
+                spans.append([dict(zip(("kind", "start", "end"), f)) for f in found])
+                entities.append(sorted({e for kind, _, _, value in found for e in protected(kind, value)}))
                 terms.append(list(_nearby(text or "", found)))
             yield pa.RecordBatch.from_arrays(
-                [*map(part.column, ("row", "doc_id", "digest")), pa.array(spans, span), pa.array(terms, near)],
-                ["row", "doc_id", "digest", "spans", "nearby"])
+                [*map(part.column, ("row", "doc_id", "digest")), pa.array(spans, span),
+                 pa.array(entities, pa.list_(pa.string())), pa.array(terms, near)],
+                ["row", "doc_id", "digest", "spans", "entities", "nearby"])
 
 
 def _occurrences(places: bytes):
@@ -151,30 +164,35 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """entity, term and disclosure: the share of the entity's information that the term carries.
+def _least_share(hits: Column, tries: Column) -> Column:
+    """Lower end of the range (Wilson's) in which the true share of hits lies."""
+    share, spread = hits / tries, F.lit(DEVIATIONS ** 2) / tries
+    return (share + spread / 2 - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread)
+
+
+def revealing_terms(found: DataFrame, docs: DataFrame, least: float = DISCLOSURE) -> DataFrame:
+    """entity, term and disclosure: how likely the entity is at least, given the term; only terms that reveal it.
 
-    Disclosure is the pointwise mutual information of both over the entity's own
-    information, from document counts of the whole corpus: 1 if the term occurs
-    only with the entity. Pairs met in fewer than three different surroundings,
-    as in copies of one text, are no evidence.
+    The probability comes from counts over the whole corpus: surroundings in which
+    term and entity meet, against documents that have the term without the
+    entity. Copies of one text share their surroundings, so they count once. The
+    corpus' size enters only where it is asked whether the term tells more than
+    was known before, so the rule doesn't loosen as the corpus grows.
     """
-    total = docs.count()
-    entities = (found.select("row", F.explode("spans").alias("s")).select(
-        "row", F.concat_ws(":", "s.kind", "s.entity").alias("entity")).distinct()
-        .groupBy("entity").agg(F.count("*").alias("with_entity")))
-    pairs = (found.select("row", F.explode("nearby").alias("n")).groupBy("n.entity", "n.term").agg(
+    total = float(max(docs.count(), 1))
+    entities = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    # Even a term that only occurs with the entity needs this many surroundings to pass.
+    fewest = DEVIATIONS ** 2 * least / (1 - least)
+    pairs = written(found.select("row", F.explode("nearby").alias("n")).groupBy("n.entity", "n.term").agg(
         F.count_distinct("row").alias("both"), F.count_distinct("n.context").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS))
-    pairs = written(pairs, "entity-terms")
-    wanted = pairs.select("term").distinct()
+        .where(F.col("contexts") >= fewest), "entity-terms")
     counts = (docs.select("text").mapInArrow(_term_counts, "term string, documents long")
-              .join(F.broadcast(wanted) if wanted.count() < 100_000 else wanted, "term", "left_semi")
+              .join(pairs.select("term").distinct(), "term", "left_semi")
               .groupBy("term").agg(F.sum("documents").alias("with_term")))
-    information = F.log2(F.lit(float(max(total, 2))) / F.col("with_entity"))
-    shared = F.log2(F.col("both") * float(max(total, 2)) / (F.col("with_entity") * F.col("with_term")))
-    return (pairs.join(counts, "term").join(entities, "entity").where(information > 0)
-            .select("entity", "term", (shared / information).alias("disclosure")))
+    disclosure = _least_share(F.col("contexts"), F.col("contexts") + F.col("with_term") - F.col("both"))
+    gain = F.log2(F.col("disclosure") * total / F.col("with_entity"))
+    return (pairs.join(counts, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= least)
+            .join(entities, "entity").where(gain >= LEAST_GAIN).select("entity", "term", "disclosure"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -186,9 +204,8 @@ def _marked(docs: DataFrame, threshold: float) -> DataFrame:
     """doc_id, digest, base and spans of every row."""
     ship_package(docs.sparkSession)
     found = written(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _detect, f"row long, doc_id long, digest binary, spans {SPANS}, nearby {NEARBY}"), "identifiers")
-    terms = written(revealing_terms(found, docs).where(F.col("disclosure") >= threshold).select("term").distinct(),
-                    "revealing-terms")
+        _detect, f"row long, doc_id long, digest binary, spans {SPANS}, entities array<string>, nearby {NEARBY}"), "identifiers")
+    terms = written(revealing_terms(found, docs, threshold).select("term").distinct(), "revealing-terms")
     order = lambda spans: F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"),
         s["kind"].alias("kind"), s["end"].alias("end")))), lambda s: F.struct(s["kind"], s["start"], s["end"]))
@@ -200,8 +217,7 @@ def _marked(docs: DataFrame, threshold: float) -> DataFrame:
         return found.select("doc_id", "digest", order(F.col("spans")).alias("base"), order(F.col("spans")).alias("spans"))
     extra = (docs.mapInArrow(_occurrences(bytes(places)), "doc_id long, digest binary, term string, start long, end long")
              .join(terms, "term").groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("of_digest"))
-             .agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end",
-                                         F.lit(None).cast("string").alias("entity"))).alias("terms")))
+             .agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("terms")))
     return found.join(extra, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest")), "left").select(
         "doc_id", "digest", order(F.col("spans")).alias("base"),
         order(F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))).alias("spans"))

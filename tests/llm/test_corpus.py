@@ -302,6 +302,20 @@ def test_revealing_words_are_masked_wherever_they_occur(spark):
     assert "mail [EMAIL]" in [r.text for r in found if r.doc_id == 7]
 
 
+@pytest.mark.parametrize("others", [100, 20_000])
+def test_words_with_a_life_of_their_own_stay_at_any_corpus_size(spark, others):
+    # Made-up personal data.
+    rows = [(i, f"entry{i} brown wrote{i} to z@y.org on{i}", "s") for i in range(3)] + [
+        (3, "the brown bear sleeps", "s"), (4, "a brown bear eats", "s")] + [
+        (i, f"entry{i} Quillon{i} and Zanzibert at u{i}@far.org now{i}", "s") for i in range(5, 15)] + [
+        (i, "copied line of Copyman at c@copy.org", "s") for i in range(15, 60)] + [
+        (i, f"plain text {i}", "s") for i in range(60, 60 + others)]
+    text = {r.doc_id: r.text for r in sanitise.sanitised(_docs(spark, rows)).where("doc_id < 60").collect()}
+    assert text[3] == rows[3][1] and "brown" in text[0] and "[EMAIL]" in text[0]
+    assert not any("Zanzibert" in text[i] for i in range(5, 15))  # the addresses differ, but all are of one host
+    assert all(f"Quillon{i}" in text[i] for i in range(5, 15)) and "Copyman" in text[20]
+
+
 def test_addresses_equal_plain_patterns_and_long_runs_are_quick():
     r = random.Random(11)
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
