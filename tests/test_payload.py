@@ -31,6 +31,11 @@ CASES = [
     ('{"monitor_id":"000001","speed":"9999999999"}', None, None, "bad_speed"),
     ('{"monitor_id":"000001","speed":"+5"}', None, None, "bad_speed"),
     ('{"monitor_id":"000001","speed":true}', None, None, "bad_speed"),
+    ('{"monitor_id":"a:b","speed":-0}', "a:b", 0, None),
+    ('{"monitor_id":"a\\u0062","speed":3}', "ab", 3, None),
+    ('{"monitor_id":"000001","speed":007}', None, None, "not_json"),
+    ('{"monitor_id":"000001","speed":"3}', None, None, "not_json"),
+    ('{"monitor_id":"000001","speed":3}}', None, None, "not_json"),
 ]
 
 
@@ -46,6 +51,11 @@ def test_decode_reasons(spark):
         assert (row["monitor_id"], row["speed"], row["reason"]) == (monitor, speed, reason), value
 
 
+def test_a_filter_on_the_reason_does_not_read_the_members_again(spark):
+    plan = rd.valid_readings(_messages(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0].monitor_id") == 2  # once for its type, once for its text
+
+
 def test_readings_and_rejects_partition_the_records(spark):
     msgs = _messages(spark, [c[0] for c in CASES])
     dup = msgs.unionByName(msgs)
