@@ -48,7 +48,7 @@ def start_arrival_sums(messages: DataFrame, run: StreamRun, delay: str = "60 min
 
     writer = (stream_readings(stamp_arrival(messages), delay).writeStream.foreachBatch(add)
               .option("checkpointLocation", run.checkpoint("arrival_sums")))
-    return run.apply_trigger(writer).start()
+    return run.start(writer, messages.sparkSession)
 
 
 def read_arrival_stats(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -19,7 +19,6 @@ from roadcast import schemas
 from roadcast.operators import stats as st
 from roadcast.session import ship_package
 from roadcast.streaming.jobs import StreamRun, stream_readings
-from roadcast.streaming.lags import rocksdb_state
 
 CLOSED = "monitor_id string, bucket_ts timestamp, speed_sum long, vehicle_count long"
 
@@ -95,8 +94,7 @@ def start_prompt_stats(messages: DataFrame, run: StreamRun, delay_seconds: int =
         OpenMinutes(delay_seconds, idle_seconds, bucket_seconds), CLOSED, "Append", "ProcessingTime")
     writer = (st.drop_empty_buckets(st.with_stats_columns(closed)).writeStream.outputMode("append").format("parquet")
               .partitionBy("day").option("checkpointLocation", run.checkpoint("prompt_stats")).option("path", run.path("prompt_stats")))
-    with rocksdb_state(messages.sparkSession):
-        return run.apply_trigger(writer).start()
+    return run.start(writer, messages.sparkSession)
 
 
 def read_prompt_stats(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from roadcast.session import ship_package
 from roadcast.streaming.jobs import StreamRun, stream_readings
-from roadcast.streaming.lags import rocksdb_state
 
 EVENTS = "monitor_id string, event_ts timestamp, kind string, last_seen timestamp"
 
@@ -78,6 +77,5 @@ def sensor_outages(spark: SparkSession, messages: DataFrame, run: StreamRun, sil
     events = readings.groupBy("monitor_id").transformWithStateInPandas(Silences(silence_seconds), EVENTS, "Append", "EventTime")
     writer = (events.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", run.checkpoint("outages")).option("path", run.path("outages")))
-    with rocksdb_state(spark):
-        run.apply_trigger(writer).start().awaitTermination()
+    run.start(writer, messages.sparkSession).awaitTermination()
     return spark.read.schema(EVENTS).parquet(run.path("outages"))

@@ -38,6 +38,6 @@ def relay_clean_messages(spark: SparkSession, messages: DataFrame, run: StreamRu
             payload.encode(F.col("monitor_id"), F.col("speed")).alias("value")), batch_id)
 
     writer = once.writeStream.foreachBatch(publish).option("checkpointLocation", run.checkpoint("clean_topic"))
-    for query in [run.apply_trigger(writer).start(), start_quarantine(messages, run, delay)]:
+    for query in [run.start(writer, messages.sparkSession), start_quarantine(messages, run, delay)]:
         query.awaitTermination()
     return topic.read(spark).drop("write")
