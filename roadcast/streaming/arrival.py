@@ -13,9 +13,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadcast import schemas
+from roadcast.operators import readings as rd
 from roadcast.operators import stats as st
+from roadcast.operators.readings import RECORD_KEY
 from roadcast.sources.write_log import WriteLog
-from roadcast.streaming.jobs import StreamRun, start_quarantine, stream_readings
+from roadcast.streaming.jobs import RECORDS, StreamRun, start_quarantine
+from roadcast.streaming.memory import Memory
 from roadcast.streaming.topic import stamp_arrival
 
 SUMS = T.StructType([f for f in schemas.STATS.fields if f.name not in ("avg_speed", "day")])
@@ -38,15 +41,22 @@ def start_arrival_sums(messages: DataFrame, run: StreamRun, delay: str = "60 min
     A record delivered again within ``delay`` of its first arrival counts once.
     """
     log = _log(run)
+    records = Memory(run.path("arrival_records"), RECORDS, "record_ts", delay)
 
-    def add(readings: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = records.watermark(spark, batch_id)
+        readings = records.unseen(rd.valid_readings(records.ahead(batch, before)), RECORD_KEY, before, batch_id)
         bucket = st.bucket_start(F.col("ts"), bucket_seconds).alias("bucket_ts")
         log.write(readings.groupBy("monitor_id", bucket).agg(
             F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count")), batch_id)
         if batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
-            log.compact(readings.sparkSession, _added_up)
+            log.compact(spark, _added_up)
+        watermark = records.advance(before, batch, "record_ts")
+        records.keep(batch, watermark, batch_id)
+        records.note(spark, watermark, batch_id)
 
-    writer = (stream_readings(stamp_arrival(messages), delay).writeStream.foreachBatch(add)
+    writer = (stamp_arrival(messages).writeStream.foreachBatch(add)
               .option("checkpointLocation", run.checkpoint("arrival_sums")))
     return run.start(writer, messages.sparkSession)
 
