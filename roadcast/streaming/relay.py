@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadcast import schemas
 from roadcast.functions import payload
 from roadcast.operators import readings as rd
 from roadcast.sources.write_log import WriteLog
 from roadcast.streaming.jobs import StreamRun, start_quarantine
+from roadcast.streaming.memory import Memory
+
+VEHICLE = T.StructType([f for f in schemas.READINGS.fields if f.name in ("monitor_id", "speed", "ts")])
 
 
 def clean_topic(run: StreamRun) -> WriteLog:
@@ -26,18 +30,23 @@ def relay_clean_messages(spark: SparkSession, messages: DataFrame, run: StreamRu
     nothing. Rejected records go to the quarantine table.
     """
     topic = clean_topic(run)
-    once = (rd.valid_readings(messages).select("monitor_id", "speed", "ts").withWatermark("ts", delay)
-            .dropDuplicatesWithinWatermark(["monitor_id", "speed", "ts"]))
+    vehicles = Memory(run.path("relayed_vehicles"), VEHICLE, "ts", delay)
 
-    def publish(readings: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sent = rd.valid_readings(batch).select(VEHICLE.names)
+        before = vehicles.watermark(batch.sparkSession, batch_id)
+        readings = vehicles.unseen(vehicles.ahead(sent, before), VEHICLE.names, before, batch_id)
         place = F.monotonically_increasing_id()  # the task in the upper bits, the row in the lower 33
         topic.write(readings.select(
             F.shiftright(place, 33).cast("int").alias("topic_partition"),
             (F.lit(batch_id).cast("long") * 2**33 + place.bitwiseAND(F.lit(2**33 - 1))).alias("msg_offset"),
             F.col("ts").alias("record_ts"), F.lit(None).cast("string").alias("msg_key"),
             payload.encode(F.col("monitor_id"), F.col("speed")).alias("value")), batch_id)
+        watermark = vehicles.advance(before, topic.read(batch.sparkSession).where(F.col("write") == batch_id), "record_ts")
+        vehicles.keep(sent, watermark, batch_id)
+        vehicles.note(batch.sparkSession, watermark, batch_id)
 
-    writer = once.writeStream.foreachBatch(publish).option("checkpointLocation", run.checkpoint("clean_topic"))
+    writer = messages.writeStream.foreachBatch(publish).option("checkpointLocation", run.checkpoint("clean_topic"))
     for query in [run.start(writer, messages.sparkSession), start_quarantine(messages, run, delay)]:
         query.awaitTermination()
     return topic.read(spark).drop("write")
