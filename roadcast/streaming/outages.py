@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from roadcast.operators import readings as rd
 from roadcast.session import ship_package
-from roadcast.streaming.jobs import StreamRun, stream_readings
+from roadcast.streaming.jobs import StreamRun
 
 EVENTS = "monitor_id string, event_ts timestamp, kind string, last_seen timestamp"
 
@@ -32,21 +33,24 @@ class Silences(StatefulProcessor):
         self.spans = handle.getValueState("spans", "starts array<long>, ends array<long>, given long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        times = np.concatenate([frame["ts"].astype("datetime64[us]").astype("int64").to_numpy() for frame in rows])
+        times = (frame["ts"].astype("datetime64[us]").astype("int64").to_numpy() for frame in rows)
         yield from self._events(key, times, timerValues.getCurrentWatermarkInMs() * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._events(key, np.empty(0, np.int64), timerValues.getCurrentWatermarkInMs() * 1000)
+        yield from self._events(key, iter(()), timerValues.getCurrentWatermarkInMs() * 1000)
 
-    def _events(self, key, times: np.ndarray, watermark: int) -> Iterator[pd.DataFrame]:
-        starts, ends, given = self.spans.get() if self.spans.exists() else ([], [], -1)
-        # Each reading is a span of its own; spans that are close enough join.
-        first = np.concatenate([np.array(starts, np.int64), times])
+    def _joined(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans in order of time, those that are close enough as one."""
         order = np.argsort(first, kind="stable")
-        first = first[order]
-        last = np.maximum.accumulate(np.concatenate([np.array(ends, np.int64), times])[order])
+        first, last = first[order], np.maximum.accumulate(last[order])
         apart = np.flatnonzero(first[1:] - last[:-1] > self.silence) + 1
-        first, last = first[np.append(0, apart)], last[np.append(apart, len(last)) - 1]
+        return first[np.append(0, apart)], last[np.append(apart, len(last)) - 1]
+
+    def _events(self, key, readings: Iterator[np.ndarray], watermark: int) -> Iterator[pd.DataFrame]:
+        starts, ends, given = self.spans.get() if self.spans.exists() else ([], [], -1)
+        first, last = np.array(starts, np.int64), np.array(ends, np.int64)
+        for times in readings:  # each reading is a span of its own
+            first, last = self._joined(np.concatenate([first, times]), np.concatenate([last, times]))
         silent = [(int(end) + self.silence, "silent", int(end)) for end in last]
         back = [(int(start), "back", int(end)) for start, end in zip(first[1:], last)]
         events = sorted(silent + back)
@@ -71,9 +75,10 @@ def sensor_outages(spark: SparkSession, messages: DataFrame, run: StreamRun, sil
 
     An event comes once, when the watermark passes its time, also while the
     monitor is still down. The time before a monitor's first reading is no silence.
+    Replayed deliveries change no span, so they need not be dropped first.
     """
     ship_package(spark)
-    readings = stream_readings(messages, delay).select("monitor_id", "ts")
+    readings = rd.valid_readings(messages).select("monitor_id", "ts").withWatermark("ts", delay)
     events = readings.groupBy("monitor_id").transformWithStateInPandas(Silences(silence_seconds), EVENTS, "Append", "EventTime")
     writer = (events.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", run.checkpoint("outages")).option("path", run.path("outages")))
