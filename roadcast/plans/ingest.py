@@ -10,7 +10,7 @@ from roadcast.operators import readings as rd
 from roadcast.operators import stats as st
 from roadcast.sources import stats_table
 from roadcast.sources.tables import RoadTables
-from roadcast.sources.workspace import fresh_dir
+from roadcast.sources.workspace import fresh_dir, written
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def stats_upsert_merge(spark: SparkSession, data_dir: str, table_dir: str | None
 
     tables = RoadTables(spark, data_dir)
     stored = so.import_stats(tables.store_snapshot)
-    fresh = minute_stats(spark, data_dir)
+    fresh = written(minute_stats(spark, data_dir), "minute-stats")
     table_dir = table_dir or fresh_dir(spark, "stats_merged")
     stats_table.add_days(spark, stored.withColumn("source", F.lit("store")), table_dir)
     stats_table.upsert(spark, fresh, table_dir)
