@@ -19,7 +19,7 @@ from roadcast.operators import topology as tp
 from roadcast.plans import ingest
 from roadcast.sources.hashstore import FolderHashStore
 from roadcast.sources.tables import RoadTables
-from roadcast.sources.workspace import fresh_dir
+from roadcast.sources.workspace import fresh_dir, written
 from roadcast.sources.write_log import WriteLog, latest
 
 FORECAST_COLUMNS = ["target_id", "bucket_ts", "speed_class", "verdict", "model_uri"]
@@ -111,7 +111,8 @@ def forecast_requested(spark: SparkSession, data_dir: str, root: str | None = No
 def forecast_with_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts from the store stats merged with fresh minute stats of the topic."""
     tables = RoadTables(spark, data_dir)
-    stats = st.merge_stats(so.import_stats(tables.store_snapshot), ingest.minute_stats(spark, data_dir))
+    fresh = written(ingest.minute_stats(spark, data_dir), "minute-stats")
+    stats = st.merge_stats(so.import_stats(tables.store_snapshot), fresh)
     return _forecast_requests(spark, data_dir, stats)
 
 

@@ -17,3 +17,7 @@ def test_fresh_statistics_are_stored_before_the_merge(spark, data_root, monkeypa
     monkeypatch.setattr(stats_table, "upsert", lambda spark, fresh, folder: (merged.append(fresh), upsert(spark, fresh, folder)))
     ingest.stats_upsert_merge(spark, os.path.join(data_root, "sf0.001"))
     assert len(merged) == 1 and not _reads_topic(merged[0])
+
+
+def test_live_statistics_are_stored_before_the_forecast(spark, data_root):
+    assert not _reads_topic(forecasting.forecast_with_live_stats(spark, os.path.join(data_root, "sf0.001")))
