@@ -54,7 +54,7 @@ def publish_speed_messages(spark: SparkSession, data_dir: str, out_dir: str | No
     producer can pick up; the returned frame carries each message with the
     record it came from.
     """
-    messages = rd.encode_readings(readings(spark, data_dir))
+    messages = written(rd.encode_readings(readings(spark, data_dir)), "encoded-readings")
     out_dir = out_dir or fresh_dir(spark, "published_messages")
     messages.select("value").write.mode("overwrite").text(out_dir)
     return messages

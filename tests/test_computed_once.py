@@ -21,3 +21,7 @@ def test_fresh_statistics_are_stored_before_the_merge(spark, data_root, monkeypa
 
 def test_live_statistics_are_stored_before_the_forecast(spark, data_root):
     assert not _reads_topic(forecasting.forecast_with_live_stats(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_published_messages_are_encoded_once(spark, data_root):
+    assert not _reads_topic(ingest.publish_speed_messages(spark, os.path.join(data_root, "sf0.001")))
