@@ -25,3 +25,10 @@ def test_live_statistics_are_stored_before_the_forecast(spark, data_root):
 
 def test_published_messages_are_encoded_once(spark, data_root):
     assert not _reads_topic(ingest.publish_speed_messages(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_tasks_fetch_little_at_once(spark):
+    """A megabyte of shuffled statistics takes about a hundred as feature vectors."""
+    apply_settings(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
