@@ -31,6 +31,12 @@ def test_copies_count_once(spark):
     assert (row.speed_sum, row.vehicle_count) == (78, 2)
 
 
+def test_readings_are_shuffled_once(spark):
+    r = _readings(spark, [("0001", (10, 0, 0), 38), ("0001", (10, 0, 30), 40)])
+    plan = st.bucket_stats(r)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_classes_and_verdicts(spark):
     means = [0.5, 9.99, 10.0, 39.99, 40.0, 59.99, 60.0, 250.0, None]
     df = spark.createDataFrame([(m,) for m in means], "m double")
