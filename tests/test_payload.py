@@ -99,3 +99,9 @@ def test_fail_mode_raises_on_invalid_records(spark):
     with pytest.raises(rd.InvalidRecords):
         rd.parse_readings(bad, on_error="fail")
     assert rd.parse_readings(bad).count() == 1
+
+
+def test_members_are_cut_at_the_right_marks(spark):
+    texts = ['{"monitor_id":"a:é\U0001f697,7","speed":"-05"}', ' { "monitor_id" : " b " , "speed" : -12 }\n', '{"monitor_id":"c","speed":007}']
+    rows = payload.decode(spark.createDataFrame([(t,) for t in texts], "value string")).collect()
+    assert [(r.monitor_id, r.speed, r.reason) for r in rows] == [("a:é\U0001f697,7", -5, None), (" b ", -12, None), (None, None, "not_json")]
