@@ -1,7 +1,9 @@
 """Jobs that use what they computed from the topic more than once store it first."""
 
 import os
+from datetime import datetime
 
+from roadcast import schemas
 from roadcast.plans import forecasting, ingest
 from roadcast.session import apply_settings
 from roadcast.sources import stats_table
@@ -27,6 +29,14 @@ def test_published_messages_are_encoded_once(spark, data_root):
     assert not _reads_topic(ingest.publish_speed_messages(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_deduplicated_records_are_written_with_zstd(spark, scratch):
+    rows = [(0, 1, datetime(2026, 3, 9), None, "{}")] * 2
+    spark.createDataFrame(rows, schemas.TABLES["speed_messages"]).write.parquet(os.path.join(scratch, "speed_messages.parquet"))
+    records = ingest.message_dedup(spark, scratch)
+    assert [r.n_copies for r in records.collect()] == [2]
+    assert all(".zstd." in name for name in records.inputFiles())
+
+
 def test_tasks_fetch_little_at_once(spark):
     """A megabyte of shuffled statistics takes about a hundred as feature vectors."""
     apply_settings(spark)
