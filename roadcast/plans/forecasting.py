@@ -55,8 +55,8 @@ def forecast(anchors: DataFrame, stats: DataFrame, topology: DataFrame, models:
              cfg: RoadConfig = DEFAULT) -> DataFrame:
     """Class, verdict and model of each (target_id, bucket_ts) anchor.
 
-    Features are looked up for the requested anchors only; the model is the
-    target's current one whatever the minute. Without a model the class,
+    Asking for an anchor twice gives one row; the model is the target's current
+    one whatever the minute. Without a model the class,
     verdict and model_uri are null.
     """
     feats = fe.requested_features(anchors, stats, topology, cfg)

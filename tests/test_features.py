@@ -1,5 +1,7 @@
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from roadcast.config import DEFAULT
 from roadcast.operators import features as fe
 from roadcast.operators import stats as st
@@ -91,3 +93,13 @@ def test_topology_statuses(spark):
 
 def test_default_slots():
     assert DEFAULT.n_slots == 15
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_forecasts_are_sent_a_speed_once_not_once_per_lag(spark):
+    stats = _stats(spark)
+    anchors = stats.select(F.col("monitor_id").alias("target_id"), "bucket_ts")
+    assert "Generate" not in _plan(fe.requested_features(anchors, stats, _topology(spark)))
