@@ -103,3 +103,9 @@ def test_forecasts_are_sent_a_speed_once_not_once_per_lag(spark):
     stats = _stats(spark)
     anchors = stats.select(F.col("monitor_id").alias("target_id"), "bucket_ts")
     assert "Generate" not in _plan(fe.requested_features(anchors, stats, _topology(spark)))
+
+
+def test_samples_read_the_stats_once_and_send_a_speed_once(spark, scratch):
+    _stats(spark).write.parquet(scratch + "/stats")
+    plan = _plan(fe.training_samples(spark.read.parquet(scratch + "/stats"), _topology(spark)))
+    assert plan.count("] parquet") == 1 and "Generate" not in plan
